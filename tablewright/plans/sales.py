@@ -21,6 +21,8 @@ from tablewright.operators import dashboard as dash
 from tablewright.operators import quality
 from tablewright.operators import relational as rel
 from tablewright.session import configure, load, scratch_path, write_table
+from tablewright.sources.files import export_csv, read_csv
+from tablewright.streaming.ingest import refresh_streaming_table, refresh_with_batches
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -621,3 +623,61 @@ def summary_with_average(merged: DataFrame) -> DataFrame:
         "productid", "order_month", "order_count", "total_amt", "min_amt", "max_amt",
         "total_quantity",
         F.try_divide(F.col("total_amt").cast("double"), F.col("amt_count")).alias("avg_amt"))
+
+
+def refresh_sales_summary(spark: SparkSession, source_path: str, schema, state_path: str,
+                          checkpoint_path: str, glob: str | None = None) -> int:
+    """Incremental refresh: partial aggregates of only the newly arrived
+    orders are stored under ``state_path/batch_id=<id>`` (rewritten whole if
+    the batch is retried). Returns the number of new rows read."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        monthly_product_partials(batch).write.mode("overwrite").parquet(
+            f"{state_path.rstrip('/')}/batch_id={batch_id}")
+
+    return refresh_with_batches(spark, source_path, "parquet", schema, checkpoint_path, handle,
+                                glob=glob)
+
+
+def read_sales_summary(spark: SparkSession, state_path: str) -> DataFrame:
+    """The summary from the stored partials: equal to a full recompute, with
+    the average amount per (product, month)."""
+    partials = spark.read.parquet(state_path).drop("batch_id")
+    return summary_with_average(merge_monthly_partials(partials))
+
+
+# Columns of the CSV export of the silver table.
+EXPORT_COLUMNS = ["orders_id", "customer_id", "product_id", "product_name", "quantity",
+                  "order_amt", "price_per_item", "sales_rep", "order_date", "order_amt_category"]
+
+
+def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the silver orders as CSV with a header and reads the folder
+    back with the silver schema."""
+    silver = sales_orders_silver_frame(_orders(spark, data_dir), _catalog(spark, data_dir)).select(
+        *EXPORT_COLUMNS)
+    path = scratch_path(spark, "orders_csv")
+    export_csv(silver, path)
+    return read_csv(spark, path, schema=silver.schema)
+
+
+EXPORT_ORDERS_CSV_SQL = f"""
+SELECT {", ".join(EXPORT_COLUMNS)} FROM ({SALES_ORDERS_SILVER_SQL})
+"""
+
+
+def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams order_records into a target table, stamping each refresh."""
+    schema = _orders(spark, data_dir).schema
+    base = scratch_path(spark, "order_stream")
+    refresh_streaming_table(spark, data_dir, "parquet", schema, f"{base}/table",
+                            f"{base}/_checkpoint", glob="order_records.parquet")
+    return spark.read.parquet(f"{base}/table")
+
+
+def create_view(spark: SparkSession, name: str, query: str, scope: str = "temporary") -> None:
+    """A stored query, re-run on every read, so it sees rows inserted into
+    its tables after it was created. ``scope`` is ``persistent``,
+    ``temporary`` or ``global`` (global temporary)."""
+    kind = {"persistent": "VIEW", "temporary": "TEMPORARY VIEW",
+            "global": "GLOBAL TEMPORARY VIEW"}[scope]
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")

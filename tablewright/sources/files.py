@@ -80,8 +80,8 @@ def read_with_rescue(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 # CSV options used for exports and for reading them back: RFC 4180 quoting
-# (a quote inside a field is doubled), empty unquoted field for NULL, and
-# ISO 8601 timestamps with microseconds and offset.
+# (a quote inside a field is doubled), empty unquoted field for NULL, ISO 8601
+# timestamps with microseconds and offset, and white space kept as it is.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -89,6 +89,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
 }
 
