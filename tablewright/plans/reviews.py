@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import mask_personal_data
+from tablewright.functions.columns import is_blank, mask_personal_data
+from tablewright.inference import calls
 from tablewright.operators import aggregates as agg
-from tablewright.session import configure, load
+from tablewright.operators.relational import join_lookup
+from tablewright.session import configure, load, scratch_path, write_table
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +52,211 @@ SELECT review_id,
     + len(regexp_extract_all(no_email, '[0-9](?:[ -]?[0-9]){6,}')) END AS INT) AS masks
 FROM e
 """
+
+
+# ------------------------------------------------------------ triage
+
+# Fields the annotation model returns, as a struct schema.
+ANNOTATION_SCHEMA = ("struct<product_name:string,entity_sentiment:string,followup:string,"
+                     "followup_reason:string>")
+ANNOTATION_INSTRUCTIONS = (
+    "Read the customer review below. Reply with one JSON object with the keys "
+    "product_name (the product the review is about), entity_sentiment (POSITIVE, NEUTRAL or "
+    "NEGATIVE), followup (Y if the customer needs an answer, otherwise N) and followup_reason "
+    "(why an answer is needed, or null).\n\nReview:\n")
+DRAFT_INSTRUCTIONS = ("Write a short, polite reply to a customer. Customer: ")
+TRIAGE_COLUMNS = ["review_id", "review_date", "customer_id", "productid", "review", "firstname",
+                  "lastname", "order_count", "product_name", "entity_sentiment", "followup",
+                  "followup_reason", "response_draft", "error"]
+
+
+def annotation_prompt(review: str = "review"):
+    """Prompt for one review; NULL (no call) when the review is blank."""
+    return F.when(~is_blank(review), F.concat(F.lit(ANNOTATION_INSTRUCTIONS), F.col(review)))
+
+
+def draft_prompt():
+    """Reply prompt from the reviewer's names and order count and the
+    annotated product and reason; only for rows that need follow-up."""
+    body = F.concat_ws(
+        "", F.lit(DRAFT_INSTRUCTIONS),
+        F.concat_ws(" ", F.coalesce(F.col("firstname"), F.lit("")), F.col("lastname")),
+        F.lit(". Orders so far: "), F.coalesce(F.col("order_count").cast("string"), F.lit("unknown")),
+        F.lit(". Product: "), F.coalesce(F.col("product_name"), F.lit("unknown")),
+        F.lit(". Reason for follow-up: "), F.coalesce(F.col("followup_reason"), F.lit("unknown")))
+    return F.when(F.col("followup") == "Y", body)
+
+
+def clean_annotation(df: DataFrame) -> DataFrame:
+    """Keeps only allowed values: sentiment POSITIVE, NEUTRAL or NEGATIVE and
+    follow-up Y or N (case and spaces ignored); anything else is NULL."""
+    s = F.upper(F.trim("entity_sentiment"))
+    f = F.upper(F.trim("followup"))
+    return df.withColumns({
+        "entity_sentiment": F.when(s.isin("POSITIVE", "NEUTRAL", "NEGATIVE"), s),
+        "followup": F.when(f.isin("Y", "N"), f),
+    })
+
+
+def annotate_reviews(rows: DataFrame, backend_factory, calls_path: str) -> DataFrame:
+    out = calls.structured_query(rows, annotation_prompt(), ANNOTATION_SCHEMA, backend_factory,
+                                 calls_path)
+    return clean_annotation(out)
+
+
+def draft_replies(annotated: DataFrame, backend_factory, calls_path: str) -> DataFrame:
+    out = calls.model_query(annotated, draft_prompt(), backend_factory, calls_path,
+                            result="response_draft", error="_draft_error")
+    return out.withColumn("error", F.coalesce("error", "_draft_error")).drop("_draft_error")
+
+
+def review_triage_frames(reviews: DataFrame, reviewers: DataFrame, backend_factory,
+                         base: str) -> DataFrame:
+    """Annotates distinct reviews of known reviewers, drafts replies where
+    follow-up is needed, writes the annotated and answer tables, and returns
+    the stored annotated rows with drafts."""
+    people = reviewers.select("customer_id", "firstname", "lastname", "order_count")
+    rows = join_lookup(reviews.distinct(), people, "customer_id", "inner")
+    annotated = write_table(annotate_reviews(rows, backend_factory, f"{base}/calls/annotate"),
+                            f"{base}/annotated")
+    drafted = write_table(draft_replies(annotated, backend_factory, f"{base}/calls/draft")
+                          .select(*TRIAGE_COLUMNS), f"{base}/triaged")
+    write_table(drafted.filter(F.col("followup") == "Y"), f"{base}/answers")
+    return drafted
+
+
+def review_triage(spark: SparkSession, data_dir: str, backend_factory) -> DataFrame:
+    return review_triage_frames(_reviews(spark, data_dir), load(spark, data_dir, "reviewers"),
+                                backend_factory, scratch_path(spark, "review_triage"))
+
+
+def review_semantic_flag(spark: SparkSession, data_dir: str, backend_factory,
+                         question: str = "Does this review ask for a refund?") -> DataFrame:
+    out = calls.semantic_flag(_reviews(spark, data_dir), "review", question, backend_factory,
+                              scratch_path(spark, "review_flag_calls"))
+    return out.select("review_id", "flag")
+
+
+def batch_model_query(spark: SparkSession, data_dir: str, backend_factory) -> DataFrame:
+    """The model's reply to each review text, called once per distinct text."""
+    reviews = _reviews(spark, data_dir).select("review_id", "review")
+    prompt = F.when(~is_blank("review"), F.col("review"))
+    return calls.model_query(reviews, prompt, backend_factory,
+                             scratch_path(spark, "review_model_calls"))
+
+
+# ------------------------------------------------- offline text methods
+
+# Sentiment lexicon (English word, polarity): a small general-purpose list
+# used by the offline sentiment method; callers can pass their own table.
+SENTIMENT_LEXICON = [
+    ("good", 1), ("great", 1), ("excellent", 1), ("love", 1), ("loved", 1), ("perfect", 1),
+    ("happy", 1), ("nice", 1), ("best", 1), ("amazing", 1), ("recommend", 1), ("fast", 1),
+    ("bad", -1), ("terrible", -1), ("awful", -1), ("poor", -1), ("broken", -1), ("worst", -1),
+    ("hate", -1), ("slow", -1), ("refund", -1), ("disappointed", -1), ("defective", -1),
+    ("return", -1),
+]
+
+
+def sentiment_by_lexicon(text: str, lexicon: list[tuple[str, int]] = SENTIMENT_LEXICON):
+    """(sentiment, score): positive, neutral or negative from the summed
+    polarity of the text's words found in a small lexicon. The lexicon is a
+    literal map inside the expression, so the score is computed row by row
+    on the JVM with no join; NULL text gives NULL."""
+    m = F.create_map(*[x for w, p in lexicon for x in (F.lit(w), F.lit(p))])
+    words = F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+")
+    score = F.aggregate(words, F.lit(0), lambda acc, w: acc + F.coalesce(
+        F.try_element_at(m, w), F.lit(0)))
+    label = (F.when(F.col(text).isNull(), None).when(score > 0, F.lit("positive"))
+             .when(score < 0, F.lit("negative")).otherwise(F.lit("neutral")))
+    return label, F.when(F.col(text).isNotNull(), score).cast("int")
+
+
+def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    label, score = sentiment_by_lexicon("review")
+    return _reviews(spark, data_dir).select("review_id", label.alias("sentiment"),
+                                            score.alias("score"))
+
+
+# Entity patterns of the offline extractor, one output field per type.
+ENTITY_PATTERNS = {
+    "emails": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]*\.[A-Za-z0-9.-]*",
+    "phones": r"[0-9](?:[ -]?[0-9]){6,}",
+    "urls": r"https?://[^\s]+",
+    "product_ids": r"PRD-[0-9]{6}",
+    "amounts": r"[$€£]\s?[0-9]+(?:[.,][0-9]{2})?",
+}
+
+
+def extract_entities(df: DataFrame, text: str, patterns: dict[str, str] = ENTITY_PATTERNS
+                     ) -> DataFrame:
+    """One array field per entity type with every match in the text."""
+    return df.withColumns({name: F.regexp_extract_all(F.col(text), F.lit(p), 0)
+                           for name, p in patterns.items()})
+
+
+def review_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = extract_entities(_reviews(spark, data_dir).select("review_id", "review"), "review")
+    return out.select("review_id", *ENTITY_PATTERNS)
+
+
+# ---------------------------------------------- model-backed text jobs
+
+REVIEW_LABELS = ("complaint", "praise", "question", "other")
+
+
+def review_classify(spark: SparkSession, data_dir: str, backend_factory,
+                    labels=REVIEW_LABELS) -> DataFrame:
+    out = calls.classify_text(_reviews(spark, data_dir).select("review_id", "review"), "review",
+                              list(labels), backend_factory,
+                              scratch_path(spark, "review_classify_calls"))
+    return out.select("review_id", "label")
+
+
+def translate_reviews(spark: SparkSession, data_dir: str, backend_factory,
+                      target: str = "English") -> DataFrame:
+    """Non-English reviews translated by the model; blank ones make no call."""
+    r = _reviews(spark, data_dir).filter(F.col("lang") != "en").select("review_id", "lang",
+                                                                       "review")
+    prompt = [F.lit(f"Translate the following text into {target}. Reply with the translation "
+                    "only.\n\n"), F.when(~is_blank("review"), F.col("review"))]
+    out = calls.generate_text(r, prompt, backend_factory, scratch_path(spark, "translate_calls"),
+                              output="translation")
+    return out.select("review_id", "lang", "translation", F.col("translation_error").alias("error"))
+
+
+def fix_review_grammar(spark: SparkSession, data_dir: str, backend_factory) -> DataFrame:
+    r = _reviews(spark, data_dir).select("review_id", "review")
+    prompt = [F.lit("Correct the grammar and spelling of the following text. Keep its meaning "
+                    "and language. Reply with the corrected text only.\n\n"),
+              F.when(~is_blank("review"), F.col("review"))]
+    out = calls.generate_text(r, prompt, backend_factory, scratch_path(spark, "grammar_calls"),
+                              output="corrected")
+    return out.select("review_id", "corrected", F.col("corrected_error").alias("error"))
+
+
+# Record shape asked of the model when generating reviews.
+SYNTHETIC_REVIEW_SCHEMA = ("struct<review_date:date,review_id:bigint,customer_id:bigint,"
+                           "firstname:string,lastname:string,order_count:int,review:string>")
+
+
+def synthetic_reviews(seeds: DataFrame, place: str, per_seed: int, backend_factory,
+                      results_path: str) -> DataFrame:
+    """Asks the model for ``per_seed`` review records per seed row and
+    explodes the JSON arrays into typed rows (many seeds, many tasks)."""
+    prompt = F.concat(F.lit(f"Generate {per_seed} fake product reviews as a JSON array of "
+                            "objects with review_date (yyyy-MM-dd), review_id, customer_id, "
+                            "firstname, lastname, order_count and review, written by customers "
+                            "from "), F.col(place), F.lit("."))
+    return calls.generate_rows(seeds, prompt, SYNTHETIC_REVIEW_SCHEMA, backend_factory,
+                               results_path)
+
+
+def synthetic_review_generation(spark: SparkSession, data_dir: str, backend_factory,
+                                per_seed: int = 5) -> DataFrame:
+    configure(spark)
+    seeds = load(spark, data_dir, "state_lookup").select("state_abbreviation", "state_name")
+    rows = synthetic_reviews(seeds, "state_name", per_seed, backend_factory,
+                             scratch_path(spark, "synthetic_review_calls"))
+    return rows.select("state_abbreviation", "review_date", "review_id", "customer_id",
+                       "firstname", "lastname", "order_count", "review")
