@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -19,13 +21,36 @@ RUNTIME_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings to a session handed in by the caller."""
+    """Apply the runtime settings to a session handed in by the caller and
+    make this package importable by its Python workers."""
     for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Adds a package to the Python path of every executor (``addPyFile``),
+    once per application, so functions run by ``mapInPandas`` and friends
+    can import it wherever the driver was started."""
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    sc = spark.sparkContext
+    key = (sc.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir.rstrip("/"))
+    out = tempfile.mkdtemp(prefix=f"{name}-pkg-")
+    archive = shutil.make_archive(os.path.join(out, name), "zip",
+                                  root_dir=os.path.dirname(package_dir.rstrip("/")),
+                                  base_dir=name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``data_dir``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -3,8 +3,8 @@
 Three steps, each restartable from its checkpoint:
 
 1. New review rows stream in; each micro-batch removes exact repeats, checks
-   the named constraints (violating rows are counted per batch and kept out
-   of model calls), annotates the remaining rows once and stores them under
+   the named constraints (violations are counted per batch; violating rows
+   make no model call), annotates the rows once and stores them under
    ``annotated/batch_id=<id>`` (a retried batch rewrites its own folder).
 2. The stored annotations and the reviewers are joined as two streams with
    no time bound, so a review whose reviewer arrives in a later run still
@@ -49,8 +49,10 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
         _, counts = quality.expect(rows, rules)
         counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{counts_path}/batch_id={batch_id}")
-        ok = rows.filter(F.coalesce(rules["customer_known"], F.lit(False))
-                         & F.coalesce(rules["review_present"], F.lit(False)))
+        # Rows without a customer can never join a reviewer and are dropped;
+        # blank reviews stay (as in the batch job) but their prompt is NULL,
+        # so they make no model call.
+        ok = rows.filter(F.coalesce(rules["customer_known"], F.lit(False)))
         out = review_jobs.annotate_reviews(ok, backend_factory,
                                            f"{base}/calls/annotate/batch_id={batch_id}")
         out.write.mode("overwrite").parquet(f"{annotated_path}/batch_id={batch_id}")
