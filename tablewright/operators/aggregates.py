@@ -88,9 +88,11 @@ def rank_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     ``max(1, ceil(p*n))`` among non-NULL values. One row per (keys, p)."""
     keys = list(keys)
     pos = positions_within(df.select(*keys, value).filter(F.col(value).isNotNull()), keys, value)
-    probs_df = df.sparkSession.createDataFrame([(float(p),) for p in probs], "probability double")
-    targets = pos.join(F.broadcast(probs_df), how="cross").filter(
-        F.col("_pos") + 1 == F.greatest(F.ceil(F.col("probability") * F.col("_n")), F.lit(1)))
+    # Each row keeps the probabilities whose target rank it holds (usually none).
+    hits = F.filter(F.array(*[F.lit(float(p)) for p in probs]),
+                    lambda p: F.col("_pos") + 1 == F.greatest(F.ceil(p * F.col("_n")), F.lit(1)))
+    targets = pos.filter(F.size(hits) > 0).select(*keys, value, F.explode(hits).alias(
+        "probability"))
     return targets.select(*keys, "probability", F.col(value).alias("value"))
 
 
@@ -184,18 +186,18 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """
     spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    bounds = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn(
-        "w", (F.col("hi") - F.col("lo")) / bins)
-    b = F.when(F.col("w") == 0, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)))
-    counts = vals.crossJoin(F.broadcast(bounds)).groupBy(b.cast("int").alias("bin")).agg(
-        F.count(F.lit(1)).alias("row_count"))
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(
-        F.broadcast(bounds))
+    bounds = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    lo = F.lit(bounds.lo).cast("double")
+    hi = F.lit(bounds.hi).cast("double")
+    w = (hi - lo) / bins
+    b = F.when(w == 0, F.lit(1)).otherwise(F.least(F.floor((F.col("v") - lo) / w) + 1,
+                                                   F.lit(bins)))
+    counts = vals.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("row_count"))
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_start"),
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w") + F.col("w")).alias("bin_end"),
+        (lo + (F.col("bin") - 1) * w).alias("bin_start"),
+        (lo + (F.col("bin") - 1) * w + w).alias("bin_end"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
     )
 

@@ -52,16 +52,31 @@ def find_orphans(left: DataFrame, right: DataFrame, key: str, left_label: str,
     )
 
 
+def scalar(df: DataFrame, dtype: str | None = None) -> Column:
+    """The single value of a one-row, one-column aggregate as a literal.
+
+    This is how Spark runs an uncorrelated scalar subquery: a small job
+    computes the value, which then enters the main plan as a constant (so
+    no join is needed to attach it to every row).
+    """
+    row = df.first()
+    value = None if row is None else row[0]
+    lit = F.lit(value)
+    if dtype is not None:
+        lit = lit.cast(dtype)
+    elif value is None:
+        lit = lit.cast(df.schema.fields[0].dataType)
+    return lit
+
+
 def with_total_share(df: DataFrame, value: str, share: str, round_to: int | None = None,
                      total: Column | None = None) -> DataFrame:
-    """Adds ``value / grand total``. The total is a one-row aggregate joined
-    to every group row (a broadcast of a single row)."""
-    totals = df.agg((total if total is not None else F.sum(value)).alias("_grand_total"))
-    out = df.crossJoin(F.broadcast(totals))
-    ratio = F.try_divide(F.col(value), F.col("_grand_total"))
+    """Adds ``value / grand total``; the total is a scalar aggregate."""
+    grand = scalar(df.agg((total if total is not None else F.sum(value)).alias("_t")))
+    ratio = F.try_divide(F.col(value), grand)
     if round_to is not None:
         ratio = F.round(ratio, round_to)
-    return out.withColumn(share, ratio).drop("_grand_total")
+    return df.withColumn(share, ratio)
 
 
 def rank_desc_nulls_last(order: str, partition: Sequence[str] = ()) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import email_domain, epoch_to_text
 from tablewright.operators import aggregates as agg
 from tablewright.operators import changes
-from tablewright.operators.relational import join_lookup
+from tablewright.operators.relational import join_lookup, scalar
 from tablewright.session import configure, load, scratch_path, write_table
 from tablewright.sources.loads import load_new_files, read_loaded
 
@@ -177,14 +177,12 @@ def masked_customers(silver: DataFrame, membership: DataFrame, reader: str, grou
     """Reader-dependent view: group members see every row unchanged; others
     see only rows of the permitted state, with name and email replaced.
 
-    Membership is reduced to one flag row and broadcast; this shapes output
-    and is not an access control.
+    Membership is reduced to one flag (a scalar computed first); this shapes
+    output and is not an access control.
     """
-    flag = membership.filter((F.col("user") == reader) & (F.col("group") == group)).agg(
-        (F.count(F.lit(1)) > 0).alias("_member"))
-    j = silver.crossJoin(F.broadcast(flag))
-    member = F.col("_member")
-    return j.filter(member | (F.col("state") == F.lit(permitted_state))).select(
+    member = scalar(membership.filter((F.col("user") == reader) & (F.col("group") == group))
+                    .agg((F.count(F.lit(1)) > 0).alias("_member")), "boolean")
+    return silver.filter(member | (F.col("state") == F.lit(permitted_state))).select(
         "customer_id",
         F.when(member, F.col("name")).otherwise(F.lit("REDACTED")).alias("name"),
         F.when(member, F.col("email")).otherwise(F.lit("REDACTED")).alias("email"),

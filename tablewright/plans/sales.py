@@ -94,10 +94,10 @@ def salesrep_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _share_against_raw_total(silver: DataFrame, per_rep: DataFrame) -> DataFrame:
-    total = silver.agg(F.sum("order_amt").alias("_t"))
-    return per_rep.crossJoin(F.broadcast(total)).select(
+    total = rel.scalar(silver.agg(F.sum("order_amt").alias("_t")))
+    return per_rep.select(
         "sales_rep", "sales_rep_total_sales",
-        F.round(F.try_divide(F.col("sales_rep_total_sales"), F.col("_t")), 2).alias(
+        F.round(F.try_divide(F.col("sales_rep_total_sales"), total), 2).alias(
             "percentage_of_sales"))
 
 

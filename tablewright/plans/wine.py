@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.ml import features, models
 from tablewright.operators import aggregates as agg
+from tablewright.operators.relational import scalar
 from tablewright.session import configure, load, scratch_path, write_table
 
 # The eleven lab measurements.
@@ -57,15 +58,13 @@ WINE_PROFILE_SQL = " UNION ALL ".join(
 def alcohol_bands(wine: DataFrame) -> DataFrame:
     """Low up to Q1, Average strictly between Q1 and Q3, High otherwise
     (NULL included); quartiles are data values at rank ceil(p*n)."""
-    q = agg.rank_quantiles(wine, "alcohol", [0.25, 0.75]).agg(
-        F.max(F.when(F.col("probability") == 0.25, F.col("value"))).alias("_q1"),
-        F.max(F.when(F.col("probability") == 0.75, F.col("value"))).alias("_q3"))
-    j = wine.select("wine_id", "alcohol").crossJoin(F.broadcast(q))
-    band = (F.when(F.col("alcohol") <= F.col("_q1"), F.lit("Low"))
-            .when((F.col("alcohol") > F.col("_q1")) & (F.col("alcohol") < F.col("_q3")),
-                  F.lit("Average"))
+    q = agg.rank_quantiles(wine, "alcohol", [0.25, 0.75])
+    q1 = scalar(q.filter(F.col("probability") == 0.25).select("value"), "double")
+    q3 = scalar(q.filter(F.col("probability") == 0.75).select("value"), "double")
+    band = (F.when(F.col("alcohol") <= q1, F.lit("Low"))
+            .when((F.col("alcohol") > q1) & (F.col("alcohol") < q3), F.lit("Average"))
             .otherwise(F.lit("High")))
-    return j.select("wine_id", "alcohol", band.alias("alcohol_band"))
+    return wine.select("wine_id", "alcohol", band.alias("alcohol_band"))
 
 
 def wine_alcohol_band(spark: SparkSession, data_dir: str) -> DataFrame:
