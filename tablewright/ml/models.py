@@ -45,7 +45,8 @@ def train_classifier(train: DataFrame, numeric: Sequence[str], extra: Sequence[s
                      estimator=None) -> PipelineModel:
     """Fits imputation, assembly and a classifier; the label column holds the
     class number itself (as a double), so predictions are class values."""
-    est = estimator or RandomForestClassifier(numTrees=100, maxDepth=12, seed=42)
+    est = estimator or RandomForestClassifier(numTrees=100, maxDepth=10, seed=42,
+                                              maxMemoryInMB=1024)
     est = est.setLabelCol("_label").setFeaturesCol("features")
     stages = feature_pipeline(numeric, extra, scale=isinstance(est, LogisticRegression)) + [est]
     data = _numeric_inputs(train, numeric).withColumn("_label", F.col(label).cast("double"))
@@ -54,8 +55,8 @@ def train_classifier(train: DataFrame, numeric: Sequence[str], extra: Sequence[s
 
 def train_regressor(train: DataFrame, numeric: Sequence[str], extra: Sequence[str], label: str,
                     num_trees: int = 100, seed: int = 42) -> PipelineModel:
-    est = RandomForestRegressor(numTrees=num_trees, maxDepth=12, seed=seed, labelCol="_label",
-                                featuresCol="features")
+    est = RandomForestRegressor(numTrees=num_trees, maxDepth=10, seed=seed, labelCol="_label",
+                                featuresCol="features", maxMemoryInMB=1024)
     data = _numeric_inputs(train, numeric).withColumn("_label", F.col(label).cast("double"))
     return Pipeline(stages=feature_pipeline(numeric, extra) + [est]).fit(data)
 
@@ -148,8 +149,10 @@ class Candidate:
 DEFAULT_CANDIDATES = (
     Candidate("logistic_regression", {"maxIter": 100, "regParam": 0.0}),
     Candidate("decision_tree", {"maxDepth": 8, "seed": 42}),
-    Candidate("random_forest", {"numTrees": 100, "maxDepth": 12, "seed": 42}),
-    Candidate("random_forest", {"numTrees": 60, "maxDepth": 16, "seed": 42}),
+    Candidate("random_forest", {"numTrees": 100, "maxDepth": 10, "seed": 42,
+                                "maxMemoryInMB": 1024}),
+    Candidate("random_forest", {"numTrees": 60, "maxDepth": 14, "seed": 42,
+                                "maxMemoryInMB": 1024}),
     Candidate("logistic_regression", {"maxIter": 100, "regParam": 0.01}),
     Candidate("decision_tree", {"maxDepth": 12, "seed": 42}),
 )
