@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.relational import broadcast_if_small
+from tablewright.session import materialize
 
 
 def positions_within(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -27,10 +28,10 @@ def positions_within(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
     keys = list(keys)
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ids = ordered.withColumn("_id", F.monotonically_increasing_id()).withColumns({
+    ids = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()).withColumns({
         "_pid": F.shiftright("_id", 33),
         "_local": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)),
-    }).drop("_id")
+    }).drop("_id"))
     gkeys = ["_pid"] + keys
     pieces = ids.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_c"),
                                      F.min("_local").alias("_first"))

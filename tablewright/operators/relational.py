@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import materialize
+
 # Largest lookup side, in rows, that is ever broadcast. Above it the join
 # stays a shuffled join; adaptive execution may still broadcast at run time
 # when the shuffled side turns out small.
@@ -122,16 +124,17 @@ def ntile_summary(df: DataFrame, key: str, value: str, n: int) -> DataFrame:
     Positions are found without a single-partition window: rows are
     range-partitioned and sorted by (value, key), each row's index within its
     partition comes from ``monotonically_increasing_id``, and partition
-    offsets come from a count per partition (one row per partition).
+    offsets come from a count per partition (one row per partition). The
+    numbered rows are materialised once so both readers see the same ids.
     """
     ordered = (df.select(key, value)
                .repartitionByRange(F.col(value).asc(), F.col(key).asc())
                .sortWithinPartitions(F.col(value).asc(), F.col(key).asc()))
-    ids = ordered.withColumn("_id", F.monotonically_increasing_id()).select(
+    ids = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()).select(
         key, value,
         F.shiftright("_id", 33).alias("_pid"),
         F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
-    )
+    ))
     sizes = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",
@@ -156,7 +159,12 @@ def ntile_summary(df: DataFrame, key: str, value: str, n: int) -> DataFrame:
 
 def relation_by_sets(a: DataFrame, b: DataFrame, both_label: str, only_a_label: str) -> DataFrame:
     """Distinct rows of ``a`` labelled by membership in ``b``:
-    ``intersect`` for rows in both, ``subtract`` for rows only in ``a``."""
+    ``intersect`` for rows in both, ``subtract`` for rows only in ``a``.
+
+    Both sides are made distinct first, so repeated rows collapse in the
+    map-side aggregate before the semi and anti joins shuffle anything.
+    """
+    a, b = a.distinct(), b.distinct()
     both = a.intersect(b).withColumn("relation", F.lit(both_label))
     only_a = a.subtract(b).withColumn("relation", F.lit(only_a_label))
     return both.unionByName(only_a)

@@ -95,3 +95,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared checkpoint folder (a reliable
+    checkpoint) and returns the stored copy. Used where a plan reads the
+    same non-deterministic rows (such as generated ids) more than once, so
+    every reader, and every retry, sees identical values."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
