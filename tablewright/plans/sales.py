@@ -681,3 +681,33 @@ def create_view(spark: SparkSession, name: str, query: str, scope: str = "tempor
     kind = {"persistent": "VIEW", "temporary": "TEMPORARY VIEW",
             "global": "GLOBAL TEMPORARY VIEW"}[scope]
     spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")
+
+
+def weekly_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales series at week grain (weeks start on Monday)."""
+    return monthly_sales_series(spark, data_dir, grain="week")
+
+
+WEEKLY_SALES_SERIES_SQL = """
+SELECT CAST(date_trunc('week', o.orderdate) AS DATE) AS week, p.category,
+       count(*) AS order_count, round(sum(o.orderamt), 2) AS total_amt
+FROM order_records o LEFT JOIN product_catalog p ON o.productid = p.productid
+GROUP BY 1, 2
+"""
+
+
+def salesrep_top_products(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Each representative's top products by revenue (ties kept)."""
+    per = _orders(spark, data_dir).groupBy("salesrep", "productid").agg(
+        F.round(F.sum("orderamt"), 2).alias("revenue"))
+    return rel.top_n_per_group(per, ["salesrep"], "revenue", n, "revenue_rank").select(
+        "salesrep", "productid", "revenue", F.col("revenue_rank").cast("int"))
+
+
+SALESREP_TOP_PRODUCTS_SQL = """
+WITH per AS (SELECT salesrep, productid, round(sum(orderamt), 2) AS revenue
+             FROM order_records GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY salesrep ORDER BY revenue DESC NULLS LAST) AS INT)
+      AS revenue_rank FROM per)
+SELECT * FROM r WHERE revenue_rank <= 3
+"""

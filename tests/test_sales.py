@@ -32,6 +32,8 @@ CASES = [
     (sales.repeat_buyer_set_ops, sales.REPEAT_BUYER_SET_OPS_SQL),
     (sales.orders_by_parameters, sales.ORDERS_BY_PARAMETERS_SQL),
     (sales.sales_summary_materialized, sales.SALES_SUMMARY_MATERIALIZED_SQL),
+    (sales.weekly_sales_series, sales.WEEKLY_SALES_SERIES_SQL),
+    (sales.salesrep_top_products, sales.SALESREP_TOP_PRODUCTS_SQL),
 ]
 
 
