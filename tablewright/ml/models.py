@@ -49,7 +49,8 @@ def train_classifier(train: DataFrame, numeric: Sequence[str], extra: Sequence[s
                                               maxMemoryInMB=1024)
     est = est.setLabelCol("_label").setFeaturesCol("features")
     stages = feature_pipeline(numeric, extra, scale=isinstance(est, LogisticRegression)) + [est]
-    data = _numeric_inputs(train, numeric).withColumn("_label", F.col(label).cast("double"))
+    data = _numeric_inputs(train.filter(F.col(label).isNotNull()), numeric).withColumn(
+        "_label", F.col(label).cast("double"))
     return Pipeline(stages=stages).fit(data)
 
 
@@ -57,7 +58,8 @@ def train_regressor(train: DataFrame, numeric: Sequence[str], extra: Sequence[st
                     num_trees: int = 100, seed: int = 42) -> PipelineModel:
     est = RandomForestRegressor(numTrees=num_trees, maxDepth=10, seed=seed, labelCol="_label",
                                 featuresCol="features", maxMemoryInMB=1024)
-    data = _numeric_inputs(train, numeric).withColumn("_label", F.col(label).cast("double"))
+    data = _numeric_inputs(train.filter(F.col(label).isNotNull()), numeric).withColumn(
+        "_label", F.col(label).cast("double"))
     return Pipeline(stages=feature_pipeline(numeric, extra) + [est]).fit(data)
 
 
