@@ -54,3 +54,17 @@ def nested_field_values(array: Column, inner: str, field: str) -> Column:
     per_outer = F.transform(array, lambda o: F.transform(
         F.coalesce(o[inner], F.array()), lambda i: i[field]))
     return F.filter(F.flatten(per_outer), lambda v: v.isNotNull())
+
+
+def explode_variant(df: DataFrame, column: str) -> DataFrame:
+    """One row per field of a VARIANT object or element of a VARIANT array:
+    ``pos``, ``key`` (NULL for arrays) and ``value``; scalars and NULL give
+    no rows. A lateral join with the ``variant_explode`` table function."""
+    return df.lateralJoin(df.sparkSession.tvf.variant_explode(F.col(column).outer()))
+
+
+def variant_fields(column: str | Column, paths: dict[str, tuple[str, str]]) -> list[Column]:
+    """Typed values out of a VARIANT (or JSON text) by path: ``{name: (path,
+    type)}``; a missing path or a value of another type gives NULL."""
+    c = F.col(column) if isinstance(column, str) else column
+    return [F.try_variant_get(c, path, dtype).alias(name) for name, (path, dtype) in paths.items()]
