@@ -29,6 +29,10 @@ from tablewright.session import write_table
 from tablewright.streaming.ingest import _run
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def triage_constraints() -> dict:
     """Named constraints checked before any model call."""
     return {"customer_known": F.col("customer_id").isNotNull(),
@@ -65,6 +69,11 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
           .trigger(availableNow=True).start())
     _run(q1)
 
+    # Join state can grow large; keep it in RocksDB (off-heap, spills to
+    # local disk, snapshotted to the checkpoint) unless the session chose a
+    # provider already.
+    if not spark.conf.get(STATE_PROVIDER_KEY, None):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     annotated_schema = spark.read.parquet(annotated_path).schema
     annotated = spark.readStream.schema(annotated_schema).parquet(annotated_path).drop("batch_id")
     people_reader = spark.readStream.schema(reviewers_schema)
