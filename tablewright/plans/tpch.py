@@ -22,9 +22,12 @@ def orders_by_segment_status_frames(customer: DataFrame, orders: DataFrame) -> D
     joined = per_customer.join(
         customer.select("c_custkey", "c_mktsegment"),
         per_customer["o_custkey"] == F.col("c_custkey"), "inner")
-    return (joined.groupBy("c_mktsegment", "o_orderstatus")
-            .agg(F.sum("n").cast("bigint").alias("total_count"))
-            .orderBy("c_mktsegment", "o_orderstatus"))
+    counts = joined.groupBy("c_mktsegment", "o_orderstatus").agg(
+        F.sum("n").cast("bigint").alias("total_count"))
+    # The result has one row per (segment, status) pair, a small cross-tab,
+    # so it is sorted in one partition instead of range-partitioned (which
+    # would add a sampling job).
+    return counts.repartition(1).sortWithinPartitions("c_mktsegment", "o_orderstatus")
 
 
 def orders_by_segment_status(spark: SparkSession, data_dir: str) -> DataFrame:
