@@ -188,8 +188,10 @@ def order_expectation_rules() -> dict:
 
 
 def order_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks the order rules, keeping every row; the violation counts are
+    stored as a table next to the (unchanged) data."""
     _, counts = quality.expect(_orders(spark, data_dir), order_expectation_rules())
-    return counts
+    return write_table(counts, scratch_path(spark, "order_expectations"))
 
 
 ORDER_EXPECTATIONS_SQL = """
