@@ -237,3 +237,12 @@ def value_dictionary(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame
                                                   F.col("value").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(
         F.col("rank") <= k)
+
+
+def collect_values(df: DataFrame, keys: Sequence[str], column: str, distinct: bool = False
+                   ) -> DataFrame:
+    """Per group, the column's values as a sorted array, with or without
+    duplicates (NULLs skipped). The arrays live in single rows, so this is
+    for groups of bounded size, such as the items of one order."""
+    agg = F.collect_set(column) if distinct else F.collect_list(column)
+    return df.groupBy(*keys).agg(F.sort_array(agg).alias(f"{column}_values"))

@@ -173,3 +173,25 @@ def relation_by_sets(a: DataFrame, b: DataFrame, both_label: str, only_a_label:
 def position_by(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Adds a 1-based position in ``order``; meant for already limited results."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def join_star(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str] | str, str]],
+              max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """A fact table enriched from several dimensions: ``(dimension, keys,
+    how)`` joined in order, each dimension broadcast when its checked row
+    count allows, so the fact table is never shuffled for small dimensions."""
+    out = fact
+    for dim, keys, how in dimensions:
+        out = join_lookup(out, dim, keys if isinstance(keys, str) else list(keys), how, max_rows)
+    return out
+
+
+def find_orphans_both(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Rows of either side without a partner, with presence flags and the
+    key coalesced from both sides (so right-only rows keep their key)."""
+    lk = left.select(key).distinct().withColumn("_in_left", F.lit(True))
+    rk = right.select(key).distinct().withColumn("_in_right", F.lit(True))
+    j = lk.join(rk, key, "full_outer")
+    return j.filter(F.col("_in_left").isNull() | F.col("_in_right").isNull()).select(
+        key, F.coalesce("_in_left", F.lit(False)).alias("in_left"),
+        F.coalesce("_in_right", F.lit(False)).alias("in_right"))

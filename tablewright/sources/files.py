@@ -166,3 +166,11 @@ def insert_by_name(spark: SparkSession, table: str, rows: DataFrame, columns: Se
     cols = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {view}")
     spark.catalog.dropTempView(view)
+
+
+def scan_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
+    """A table by catalog name, or files by path (anything with a slash or a
+    scheme is a path)."""
+    if "/" in name_or_path or ":" in name_or_path:
+        return spark.read.format(fmt).load(name_or_path)
+    return spark.table(name_or_path)
