@@ -102,19 +102,38 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: str, n: int,
 
 
 def global_rank_desc(df: DataFrame, order: str, rank_name: str) -> DataFrame:
-    """Rank over the whole (already aggregated) table with gaps.
-
-    Computed without a single-partition window: a row's rank is one plus the
-    number of rows with a strictly greater value, found by counting rows per
-    distinct value and taking a cumulative sum over the (much smaller) set of
-    distinct values.
+    """Rank over the whole (already aggregated) table by ``order``
+    descending, with gaps; NULL values rank after all others.
+
+    A row's rank is one plus the number of rows with a strictly greater
+    value. Rows are counted per distinct value, the counts are
+    range-partitioned by value (descending) and materialised with their
+    position, and the number of greater rows is a running sum inside each
+    range partition plus the totals of the partitions before it (a table
+    with one row per partition). No step puts all values in one task.
     """
     counts = df.groupBy(order).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(F.col(order).desc_nulls_last()).rowsBetween(
+    ordered = (counts.filter(F.col(order).isNotNull())
+               .repartitionByRange(F.col(order).desc())
+               .sortWithinPartitions(F.col(order).desc()))
+    ids = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()).select(
+        order, "_n", F.shiftright("_id", 33).alias("_pid"),
+        F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local")))
+    totals = ids.groupBy("_pid").agg(F.sum("_n").alias("_part_n"))
+    offsets = totals.select(
+        "_pid", F.coalesce(F.sum("_part_n").over(Window.orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid").orderBy("_local").rowsBetween(
         Window.unboundedPreceding, -1)
-    ranks = counts.withColumn(rank_name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1)
-                              .cast("int")).drop("_n")
-    return df.join(ranks, df[order].eqNullSafe(ranks[order]), "inner").drop(ranks[order])
+    ranked = ids.join(F.broadcast(offsets), "_pid").select(
+        order, (F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1)
+        .cast("int").alias(rank_name))
+    non_null_rows = scalar(counts.filter(F.col(order).isNotNull()).agg(F.sum("_n")), "bigint")
+    null_rank = counts.filter(F.col(order).isNull()).select(
+        order, (F.coalesce(non_null_rows, F.lit(0)) + 1).cast("int").alias(rank_name))
+    ranks = ranked.unionByName(null_rank)
+    return df.join(ranks.withColumnRenamed(order, "_rank_key"),
+                   F.col(order).eqNullSafe(F.col("_rank_key")), "inner").drop("_rank_key")
 
 
 def ntile_summary(df: DataFrame, key: str, value: str, n: int) -> DataFrame:

@@ -64,3 +64,16 @@ def test_collect_values_and_scan(spark, sf_dir):
     out = {r.k: r.v_values for r in agg.collect_values(df, ["k"], "v", distinct=True).collect()}
     assert out[1] == ["a", "b"]
     assert scan_table(spark, f"{sf_dir}/region.parquet").count() == 5
+
+
+def test_global_rank_brute_force(spark):
+    import random
+    rnd = random.Random(5)
+    vals = [rnd.choice([None, 1.0, 2.0, 2.0, 3.5, 7.0, 7.0, 7.0, 10.0]) for _ in range(300)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, v double") \
+        .repartition(7)
+    got = {r.id: r.rk for r in rel.global_rank_desc(df, "v", "rk").collect()}
+    non_null = [v for v in vals if v is not None]
+    for i, v in enumerate(vals):
+        expected = len(non_null) + 1 if v is None else 1 + sum(1 for x in non_null if x > v)
+        assert got[i] == expected
