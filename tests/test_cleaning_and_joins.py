@@ -77,3 +77,19 @@ def test_global_rank_brute_force(spark):
     for i, v in enumerate(vals):
         expected = len(non_null) + 1 if v is None else 1 + sum(1 for x in non_null if x > v)
         assert got[i] == expected
+
+
+def test_compare_tables_nulls_and_copies(spark):
+    from tablewright.operators import quality
+    # Made-up rows: NULLs in different columns, repeats and a changed value.
+    exp = spark.createDataFrame([(1, None, "a"), (None, 1, "a"), (2, 2, "b"), (2, 2, "b"),
+                                 (3, 3, None)], "x int, y int, z string")
+    act = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, 2, "b"), (3, 3, "c")],
+                                "x int, y int, z string")
+    key = repr
+    got = sorted(((r.side, r.copies, r.x, r.y, r.z) for r in quality.compare_tables(act, exp)
+                  .collect()), key=key)
+    assert got == sorted([("extra", 1, 1, None, "a"), ("missing", 1, None, 1, "a"),
+                          ("missing", 1, 2, 2, "b"), ("missing", 1, 3, 3, None),
+                          ("extra", 1, 3, 3, "c")], key=key)
+    assert quality.compare_tables(exp, exp).count() == 0
