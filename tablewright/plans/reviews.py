@@ -260,3 +260,12 @@ def synthetic_review_generation(spark: SparkSession, data_dir: str, backend_fact
                              scratch_path(spark, "synthetic_review_calls"))
     return rows.select("state_abbreviation", "review_date", "review_id", "customer_id",
                        "firstname", "lastname", "order_count", "review")
+
+
+def review_sentiment_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard data for review analysis: reviews per product and offline
+    sentiment label (NULL reviews form the NULL label). The partial
+    aggregate absorbs the hot product before the shuffle."""
+    label, _ = sentiment_by_lexicon("review")
+    return _reviews(spark, data_dir).groupBy("productid", label.alias("sentiment")).agg(
+        F.count(F.lit(1)).alias("reviews"))

@@ -713,3 +713,21 @@ r AS (SELECT *, CAST(rank() OVER (PARTITION BY salesrep ORDER BY revenue DESC NU
       AS revenue_rank FROM per)
 SELECT * FROM r WHERE revenue_rank <= 3
 """
+
+
+def customer_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, the sorted distinct products ordered and their number.
+    A set holds at most one entry per catalog product, so its size is
+    bounded however many orders a customer has."""
+    o = _orders(spark, data_dir).filter(F.col("customerid").isNotNull())
+    sets = agg.collect_values(o.select("customerid", "productid"), ["customerid"], "productid",
+                              distinct=True)
+    return sets.select("customerid", F.col("productid_values").alias("products"),
+                       F.size("productid_values").cast("int").alias("product_count"))
+
+
+CUSTOMER_PRODUCT_SETS_SQL = """
+SELECT customerid, list_sort(list_distinct(list(productid))) AS products,
+       CAST(len(list_distinct(list(productid))) AS INT) AS product_count
+FROM order_records WHERE customerid IS NOT NULL GROUP BY customerid
+"""

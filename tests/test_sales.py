@@ -34,6 +34,7 @@ CASES = [
     (sales.sales_summary_materialized, sales.SALES_SUMMARY_MATERIALIZED_SQL),
     (sales.weekly_sales_series, sales.WEEKLY_SALES_SERIES_SQL),
     (sales.salesrep_top_products, sales.SALESREP_TOP_PRODUCTS_SQL),
+    (sales.customer_product_sets, sales.CUSTOMER_PRODUCT_SETS_SQL),
 ]
 
 

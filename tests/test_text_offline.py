@@ -62,3 +62,21 @@ def test_safety_classifier_learns(spark, sf_dir):
     assert models.macro_f1(preds).first().macro_f1 > 0
     out = traces.response_safety(spark, sf_dir)
     assert out.count() == spark.read.parquet(f"{sf_dir}/agent_traces.parquet").count()
+
+
+def test_sentiment_by_product_brute_force(spark, sf_dir):
+    import collections
+
+    import regex
+    lex = dict(reviews.SENTIMENT_LEXICON)
+    expected = collections.Counter()
+    for r in spark.read.parquet(f"{sf_dir}/product_reviews.parquet").collect():
+        if r.review is None:
+            expected[(r.productid, None)] += 1
+            continue
+        score = sum(lex.get(w, 0) for w in regex.split(r"[^\p{L}\p{N}]+", r.review.lower()))
+        label = "positive" if score > 0 else "negative" if score < 0 else "neutral"
+        expected[(r.productid, label)] += 1
+    got = {(r.productid, r.sentiment): r.reviews
+           for r in reviews.review_sentiment_by_product(spark, sf_dir).collect()}
+    assert got == dict(expected)
