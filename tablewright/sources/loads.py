@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.streaming.ingest import keep_progress
+
 
 def load_new_files(spark: SparkSession, source_path: str, fmt: str, schema: StructType | str,
                    target_path: str, checkpoint_path: str, options: dict | None = None,
@@ -29,6 +31,7 @@ def load_new_files(spark: SparkSession, source_path: str, fmt: str, schema: Stru
     A rerun over the same folder inserts 0 rows. A run that fails part way is
     resumed from the checkpoint without duplicating committed batches.
     """
+    keep_progress(spark)
     reader = spark.readStream.format(fmt).schema(schema)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

@@ -16,8 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Progress reports kept per query; rows per run are summed from them, so a
+# run must not have more micro-batches than this.
+PROGRESS_KEPT = 100_000
+
+
+def keep_progress(spark: SparkSession) -> None:
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    if int(spark.conf.get(key, "100")) < PROGRESS_KEPT:
+        spark.conf.set(key, str(PROGRESS_KEPT))
+
+
 def _stream(spark: SparkSession, source_path: str, fmt: str, schema: StructType | str,
             glob: str | None, options: dict | None) -> DataFrame:
+    keep_progress(spark)
     reader = spark.readStream.format(fmt).schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
