@@ -47,3 +47,24 @@ def test_streaming_table_restart_keeps_rows_once(spark, sf_dir, tmp_path):
     assert out.count() == orders.count()
     assert out.select("loaded_at").distinct().count() == 1
     assert os.path.isdir(ckpt)
+
+
+def test_materialized_summary_is_stale_until_refresh(spark, sf_dir, tmp_path):
+    from tablewright.plans import sales
+    orders = spark.read.parquet(f"{sf_dir}/order_records.parquet")
+    src, stored_path = str(tmp_path / "src"), str(tmp_path / "summary")
+    orders.filter(F.col("orderid") % 2 == 0).write.parquet(src)
+
+    def build():
+        return sales.merge_monthly_partials(sales.monthly_product_partials(
+            spark.read.parquet(src))).drop("amt_count")
+
+    stored = sales.refresh_materialized(build(), stored_path)
+    before = sorted(map(tuple, stored.collect()))
+    orders.filter(F.col("orderid") % 2 == 1).write.mode("append").parquet(src)
+    assert sorted(map(tuple, spark.read.parquet(stored_path).collect())) == before
+    spark.catalog.clearCache()
+    refreshed = sales.refresh_materialized(build(), str(tmp_path / "summary_v2"))
+    full = sales.merge_monthly_partials(sales.monthly_product_partials(orders)).drop("amt_count")
+    assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
+    assert sorted(map(tuple, refreshed.collect())) != before
