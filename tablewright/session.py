@@ -38,7 +38,10 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     once per application, so functions run by ``mapInPandas`` and friends
     can import it wherever the driver was started."""
     package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Connect session ships artifacts through its client instead
+        return
     key = (sc.applicationId, package_dir)
     if key in _SHIPPED:
         return
@@ -63,7 +66,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without one gets a fresh temporary folder; on a cluster a
     machine-local folder would be lost with its executor, so it is an error.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Connect session: only the configured folder is known
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
