@@ -9,25 +9,52 @@ from pyspark.sql import functions as F
 
 from tablewright.session import materialize
 
-# Largest lookup side, in rows, that is ever broadcast. Above it the join
-# stays a shuffled join; adaptive execution may still broadcast at run time
-# when the shuffled side turns out small.
+# Largest lookup side that is ever broadcast, in rows and in bytes. Above
+# either bound the join stays a shuffled join; adaptive execution may still
+# broadcast at run time when the shuffled side turns out small.
 BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it is cheap for the
-    small lookup tables it is meant for and bounded for large ones.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row: actual lengths of text and binary values, 8 per
+    other scalar, and the JSON length of nested values."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        kind = f.dataType.typeName()
+        if kind in ("string", "binary", "varchar", "char"):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif kind in ("array", "map", "struct"):
+            parts.append(F.coalesce(F.length(F.to_json(c)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = F.lit(0)
+    for p in parts:
+        total = total + p
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows
+    and ``max_bytes`` bytes.
+
+    One small job measures at most ``max_rows + 1`` rows (row count and
+    summed value sizes), so the check is cheap for the lookup tables it is
+    meant for and bounded for large ones. Select only the join's columns
+    before calling it.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    m = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
+                                   F.sum(_row_bytes(df)).alias("b")).first()
+    small = m.n <= max_rows and (m.b or 0) <= max_bytes
     return F.broadcast(df) if small else df
 
 
 def join_lookup(fact: DataFrame, lookup: DataFrame, on, how: str = "inner",
                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a large table to a lookup table, broadcasting the lookup if small."""
+    """Join a large table to a lookup table, broadcasting the lookup only
+    when its measured size allows."""
     return fact.join(broadcast_if_small(lookup, max_rows), on, how)
 
 

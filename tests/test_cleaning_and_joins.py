@@ -93,3 +93,11 @@ def test_compare_tables_nulls_and_copies(spark):
                           ("missing", 1, 2, 2, "b"), ("missing", 1, 3, 3, None),
                           ("extra", 1, 3, 3, "c")], key=key)
     assert quality.compare_tables(exp, exp).count() == 0
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    small = spark.createDataFrame([(i, "x" * 10) for i in range(10)], "k int, v string")
+    plan = lambda df: df._jdf.queryExecution().logical().toString()
+    assert "broadcast" in plan(rel.broadcast_if_small(small)).lower()
+    assert "broadcast" not in plan(rel.broadcast_if_small(small, max_rows=5)).lower()
+    assert "broadcast" not in plan(rel.broadcast_if_small(small, max_bytes=50)).lower()
