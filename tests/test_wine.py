@@ -86,3 +86,11 @@ def test_model_search_picks_by_validation(spark, sf_dir):
     assert len(chosen) == 1
     best = sorted(runs, key=lambda r: (-r.validation_f1, r.run_id))[0]
     assert chosen[0].run_id == best.run_id
+
+
+def test_model_search_quality_bar(spark, sf_dir):
+    forest = models.macro_f1(wine.wine_quality_forest(spark, sf_dir), "quality").first().macro_f1
+    runs = wine.wine_model_search(spark, sf_dir).collect()
+    chosen = [r for r in runs if r.chosen][0]
+    assert chosen.test_f1 >= forest - 0.05
+    assert chosen.validation_f1 == max(r.validation_f1 for r in runs)
