@@ -52,6 +52,7 @@ def customer_silver_frame(bronze: DataFrame, state_lookup: DataFrame) -> DataFra
 
 
 def build_customer_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads new feed files into bronze, then writes and returns silver."""
     base = scratch_path(spark, "customer_feed")
     load_feed_bronze(spark, data_dir, f"{base}/bronze", f"{base}/_checkpoints/bronze")
     bronze = read_loaded(spark, f"{base}/bronze")
@@ -60,6 +61,7 @@ def build_customer_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_feed_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned customer table built from a once-per-file load."""
     return build_customer_silver(_feed(spark, data_dir).sparkSession, data_dir)
 
 
@@ -90,6 +92,7 @@ GROUP BY s.state_name
 
 
 def current_customers(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The current customer table after applying the change records."""
     return changes.apply_change_feed(current, feed, "customer_id", "timestamp", "operation",
                                      "batch_file", CUSTOMER_COLUMNS)
 
@@ -147,6 +150,7 @@ CUSTOMER_SNAPSHOT_RESTORE_SQL = _snapshot_sql(f"timestamp <= {SNAPSHOT_BOUNDARY}
 
 
 def column_value_dictionary(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five most frequent values of the feed's descriptive columns."""
     return agg.value_dictionary(_feed(spark, data_dir),
                                 ["city", "state", "operation", "loyalty_tier", "zip_code"], k)
 
@@ -167,6 +171,7 @@ SELECT * FROM r WHERE rank <= 5
 
 
 def state_code_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state lookup as one map from code to name."""
     configure(spark)
     m = agg.collect_map(load(spark, data_dir, "state_lookup"), "state_abbreviation", "state_name")
     return m.select(F.col("state_abbreviation_map").alias("state_map"), "entries")

@@ -44,6 +44,7 @@ def clean_flights_frame(raw: DataFrame, keep_arr_delay: bool = False) -> DataFra
 
 
 def clean_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid flight rows with departure time, duration difference and delay band."""
     return clean_flights_frame(_flights(spark, data_dir))
 
 
@@ -69,6 +70,7 @@ FROM v WHERE crs_elapsed_time IS NOT NULL AND dep IS NOT NULL AND actual IS NOT
 
 
 def flight_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded delay and duration measures per carrier and origin."""
     clean = clean_flights_frame(_flights(spark, data_dir), keep_arr_delay=True)
     return clean.groupBy("carrier", "origin").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -100,6 +102,7 @@ FROM c GROUP BY carrier, origin
 
 
 def flight_invalid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, invalid and valid counts of the text number columns."""
     return quality.count_invalid(_flights(spark, data_dir), TEXT_INT_COLUMNS)
 
 
@@ -121,4 +124,5 @@ def add_row_id(df: DataFrame, path: str, name: str = "row_id") -> DataFrame:
 
 
 def flight_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight log with a unique row id, stored once."""
     return add_row_id(_flights(spark, data_dir), scratch_path(spark, "flights_keyed"))

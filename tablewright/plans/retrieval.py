@@ -104,6 +104,7 @@ def answer_with_context_frames(questions: DataFrame, corpus: DataFrame, backend_
 
 
 def answer_with_context(spark: SparkSession, data_dir: str, backend_factory) -> DataFrame:
+    """Benchmark questions answered over passages retrieved from the documents."""
     configure(spark)
     questions = load(spark, data_dir, "benchmark").select(
         F.col("item_id").alias("question_id"), F.col("text").alias("question"))

@@ -99,12 +99,14 @@ def clean_annotation(df: DataFrame) -> DataFrame:
 
 
 def annotate_reviews(rows: DataFrame, backend_factory, calls_path: str) -> DataFrame:
+    """Structured annotation of each review, with allowed values only."""
     out = calls.structured_query(rows, annotation_prompt(), ANNOTATION_SCHEMA, backend_factory,
                                  calls_path)
     return clean_annotation(out)
 
 
 def draft_replies(annotated: DataFrame, backend_factory, calls_path: str) -> DataFrame:
+    """Reply drafts for rows that need follow-up; errors of either call kept."""
     out = calls.model_query(annotated, draft_prompt(), backend_factory, calls_path,
                             result="response_draft", error="_draft_error")
     return out.withColumn("error", F.coalesce("error", "_draft_error")).drop("_draft_error")
@@ -126,12 +128,14 @@ def review_triage_frames(reviews: DataFrame, reviewers: DataFrame, backend_facto
 
 
 def review_triage(spark: SparkSession, data_dir: str, backend_factory) -> DataFrame:
+    """Annotated reviews of known reviewers with reply drafts, stored."""
     return review_triage_frames(_reviews(spark, data_dir), load(spark, data_dir, "reviewers"),
                                 backend_factory, scratch_path(spark, "review_triage"))
 
 
 def review_semantic_flag(spark: SparkSession, data_dir: str, backend_factory,
                          question: str = "Does this review ask for a refund?") -> DataFrame:
+    """A yes-or-no model answer per review as a boolean."""
     out = calls.semantic_flag(_reviews(spark, data_dir), "review", question, backend_factory,
                               scratch_path(spark, "review_flag_calls"))
     return out.select("review_id", "flag")
@@ -173,6 +177,7 @@ def sentiment_by_lexicon(text: str, lexicon: list[tuple[str, int]] = SENTIMENT_L
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offline sentiment label and lexicon score per review."""
     label, score = sentiment_by_lexicon("review")
     return _reviews(spark, data_dir).select("review_id", label.alias("sentiment"),
                                             score.alias("score"))
@@ -196,6 +201,7 @@ def extract_entities(df: DataFrame, text: str, patterns: dict[str, str] = ENTITY
 
 
 def review_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails, phones, links, product ids and amounts found in each review."""
     out = extract_entities(_reviews(spark, data_dir).select("review_id", "review"), "review")
     return out.select("review_id", *ENTITY_PATTERNS)
 
@@ -207,6 +213,7 @@ REVIEW_LABELS = ("complaint", "praise", "question", "other")
 
 def review_classify(spark: SparkSession, data_dir: str, backend_factory,
                     labels=REVIEW_LABELS) -> DataFrame:
+    """One label per review from the given list, chosen by the model."""
     out = calls.classify_text(_reviews(spark, data_dir).select("review_id", "review"), "review",
                               list(labels), backend_factory,
                               scratch_path(spark, "review_classify_calls"))
@@ -226,6 +233,7 @@ def translate_reviews(spark: SparkSession, data_dir: str, backend_factory,
 
 
 def fix_review_grammar(spark: SparkSession, data_dir: str, backend_factory) -> DataFrame:
+    """Each review with its grammar corrected by the model."""
     r = _reviews(spark, data_dir).select("review_id", "review")
     prompt = [F.lit("Correct the grammar and spelling of the following text. Keep its meaning "
                     "and language. Reply with the corrected text only.\n\n"),
@@ -254,6 +262,7 @@ def synthetic_reviews(seeds: DataFrame, place: str, per_seed: int, backend_facto
 
 def synthetic_review_generation(spark: SparkSession, data_dir: str, backend_factory,
                                 per_seed: int = 5) -> DataFrame:
+    """Generated review and reviewer rows, several per state."""
     configure(spark)
     seeds = load(spark, data_dir, "state_lookup").select("state_abbreviation", "state_name")
     rows = synthetic_reviews(seeds, "state_name", per_seed, backend_factory,

@@ -111,6 +111,7 @@ FROM silver GROUP BY sales_rep
 
 
 def sales_by_quarter_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold report: rounded amount sold per year-quarter and product name."""
     silver = sales_orders_silver_frame(_orders(spark, data_dir), _catalog(spark, data_dir))
     return silver.groupBy("order_year_quarter", "product_name").agg(
         F.round(F.sum("order_amt"), 2).alias("total_amount_sold")).orderBy(
@@ -128,6 +129,7 @@ FROM silver GROUP BY order_year_quarter, product_name
 
 
 def orders_per_salesrep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per sales representative, largest first."""
     return _orders(spark, data_dir).groupBy("salesrep").agg(
         F.count(F.lit(1)).alias("order_count")).orderBy(F.col("order_count").desc())
 
@@ -138,6 +140,7 @@ SELECT salesrep, count(*) AS order_count FROM order_records GROUP BY salesrep
 
 
 def distinct_order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct product and representative pairs in the orders."""
     return _orders(spark, data_dir).select("productid", "salesrep").distinct()
 
 
@@ -166,6 +169,7 @@ ORDER_DEFAULTS = {"customerid": "UNKNOWN", "salesrep": "Unassigned", "quantity":
 
 
 def orders_fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with declared defaults in place of missing values."""
     return _orders(spark, data_dir).fillna(ORDER_DEFAULTS)
 
 
@@ -253,6 +257,7 @@ FROM nulls n
 
 
 def order_product_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products found only in the orders or only in the catalog."""
     return rel.find_orphans(_orders(spark, data_dir).select("productid"),
                             _catalog(spark, data_dir).select("productid"), "productid",
                             "order_only", "catalog_only", "order_rows")
@@ -293,6 +298,7 @@ MONTHLY_SALES_GOAL = 150_000_000.0
 
 
 def monthly_sales_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals against the monthly goal."""
     return dash.goal_counter(_orders(spark, data_dir), "orderdate", "month", "orderamt",
                              MONTHLY_SALES_GOAL)
 
@@ -306,6 +312,7 @@ FROM order_records GROUP BY 1
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category and its share of the total."""
     j = _with_category(_orders(spark, data_dir), _catalog(spark, data_dir))
     per = j.groupBy("category").agg(F.sum("orderamt").alias("total_amt"))
     return rel.with_total_share(per, "total_amt", "share")
@@ -319,6 +326,7 @@ SELECT category, total_amt, total_amt / (SELECT sum(total_amt) FROM per) AS shar
 
 
 def category_amount_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation of order amounts per category."""
     j = _with_category(_orders(spark, data_dir), _catalog(spark, data_dir))
     return j.groupBy("category").agg(F.count("orderamt").alias("n"),
                                      F.stddev_samp("orderamt").alias("stddev_amt"))
@@ -331,6 +339,7 @@ FROM order_records o JOIN product_catalog p ON o.productid = p.productid GROUP B
 
 
 def sales_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order amounts and counts per weekday and hour."""
     o = _orders(spark, data_dir)
     return o.groupBy(iso_weekday("orderdate").alias("weekday"),
                      F.hour("orderdate").alias("hour")).agg(
@@ -356,6 +365,7 @@ def _rep_measures() -> dict:
 
 
 def dashboard_filtered_widgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two widgets' data after the global date and page category filters."""
     data = _with_category(_orders(spark, data_dir), _catalog(spark, data_dir))
     widgets = [dash.Widget("w1", 1, "orders", ["salesrep"], _rep_measures()),
                dash.Widget("w2", 2, "orders", ["salesrep"], _rep_measures())]
@@ -376,6 +386,7 @@ SELECT 'w2', salesrep, sum(orderamt), count(*) FROM d GROUP BY salesrep
 
 
 def cross_filter_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widgets recomputed for the category selected in another widget."""
     data = _with_category(_orders(spark, data_dir), _catalog(spark, data_dir)).withColumn(
         "month", F.date_format(month_start("orderdate"), "yyyy-MM-dd"))
     w0 = dash.Widget("w0", 1, "orders", ["category"], {"order_count": F.count(F.lit(1))})
@@ -420,6 +431,7 @@ FROM order_records WHERE orderamt IS NOT NULL GROUP BY salesrep
 
 
 def order_amount_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Order amounts in twenty equal-width bins."""
     return agg.histogram(_orders(spark, data_dir), "orderamt", bins)
 
 
@@ -436,6 +448,7 @@ FROM range(1, 21) g(bin) CROSS JOIN b LEFT JOIN c ON c.bin = g.bin
 
 
 def sales_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded amounts per category and quarter, quarters as columns."""
     j = _with_category(_orders(spark, data_dir), _catalog(spark, data_dir))
     return agg.pivot_values(j, ["category"], F.quarter("orderdate"), [1, 2, 3, 4], "orderamt",
                             ["q1", "q2", "q3", "q4"])
@@ -452,6 +465,7 @@ FROM order_records o JOIN product_catalog p ON o.productid = p.productid GROUP B
 
 
 def salesrep_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Representatives ranked by rounded revenue, with gaps."""
     per = _orders(spark, data_dir).groupBy("salesrep").agg(
         F.round(F.sum("orderamt"), 2).alias("total_amt"))
     return rel.global_rank_desc(per, "total_amt", "revenue_rank").select(
@@ -467,6 +481,7 @@ SELECT salesrep, total_amt,
 
 
 def order_amount_ntiles(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Customers in four equal-count revenue tiles, summarised per tile."""
     per = _orders(spark, data_dir).filter(F.col("customerid").isNotNull()).groupBy(
         "customerid").agg(F.coalesce(F.sum("orderamt"), F.lit(0.0)).alias("revenue"))
     return rel.ntile_summary(per, "customerid", "revenue", n).select(
@@ -483,6 +498,7 @@ SELECT CAST(tile AS INT) AS tile, min(revenue) AS min_revenue, max(revenue) AS m
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Top three products by revenue within each category, ties kept."""
     j = _with_category(_orders(spark, data_dir), _catalog(spark, data_dir))
     per = j.groupBy("category", "productid").agg(F.round(F.sum("orderamt"), 2).alias("revenue"))
     return rel.top_n_per_group(per, ["category"], "revenue", n, "revenue_rank").select(
@@ -499,6 +515,7 @@ SELECT * FROM r WHERE revenue_rank <= 3
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten customers with the highest order totals."""
     per = _orders(spark, data_dir).filter(F.col("customerid").isNotNull()).groupBy(
         "customerid").agg(F.round(F.sum("orderamt"), 2).alias("total_amt"),
                           F.count(F.lit(1)).alias("order_count"))
@@ -518,6 +535,7 @@ FROM per ORDER BY total_amt DESC NULLS LAST, customerid LIMIT 10
 
 
 def repeat_buyer_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who ordered in 2024 and 2025, and those lapsed in 2025."""
     o = _orders(spark, data_dir).filter(F.col("customerid").isNotNull())
 
     def year(y: int) -> DataFrame:
@@ -556,6 +574,7 @@ def parameterized_query(spark: SparkSession, sql: str, args: dict) -> DataFrame:
 def orders_by_parameters(spark: SparkSession, data_dir: str, product: str = "PRD-000042",
                          start: dt.date = dt.date(2025, 6, 1), end: dt.date = dt.date(2025, 6, 30),
                          limit: int = 100) -> DataFrame:
+    """A parameterized report with bound product, dates, limit and table."""
     _orders(spark, data_dir).createOrReplaceTempView("order_records")
     return parameterized_query(spark, ORDERS_BY_PARAMETERS_TEMPLATE, {
         "table": "order_records", "product": product, "start": start, "end": end,
@@ -607,6 +626,7 @@ def refresh_materialized(build: DataFrame, path: str) -> DataFrame:
 
 
 def sales_summary_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes and returns the stored monthly product summary."""
     summary = merge_monthly_partials(monthly_product_partials(_orders(spark, data_dir))).drop(
         "amt_count")
     return refresh_materialized(summary, scratch_path(spark, "sales_summary_materialized"))
@@ -621,6 +641,7 @@ FROM order_records GROUP BY 1, 2
 
 
 def summary_with_average(merged: DataFrame) -> DataFrame:
+    """The merged summary with the average amount per group."""
     return merged.select(
         "productid", "order_month", "order_count", "total_amt", "min_amt", "max_amt",
         "total_quantity",

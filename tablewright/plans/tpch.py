@@ -31,6 +31,7 @@ def orders_by_segment_status_frames(customer: DataFrame, orders: DataFrame) -> D
 
 
 def orders_by_segment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order counts per market segment and order status."""
     configure(spark)
     return orders_by_segment_status_frames(load(spark, data_dir, "customer"),
                                            load(spark, data_dir, "orders"))

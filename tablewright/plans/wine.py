@@ -31,6 +31,7 @@ def _wine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wine_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min and max of every measurement."""
     return agg.describe_columns(_wine(spark, data_dir), MEASUREMENTS + ["quality"])
 
 
@@ -41,6 +42,7 @@ WINE_DESCRIBE_SQL = " UNION ALL ".join(
 
 
 def wine_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data profile of every column of the lab table."""
     return agg.profile_columns(_wine(spark, data_dir), MEASUREMENTS + ["quality"], ["color"])
 
 
@@ -68,6 +70,7 @@ def alcohol_bands(wine: DataFrame) -> DataFrame:
 
 
 def wine_alcohol_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alcohol banded Low, Average or High by its quartiles."""
     return alcohol_bands(_wine(spark, data_dir))
 
 
@@ -84,6 +87,7 @@ FROM wine_samples, q
 
 
 def color_ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wine color as a number by the explicit mapping."""
     return _wine(spark, data_dir).select(
         "wine_id", "color", features.encode_ordinal("color", COLOR_CODES).cast("int").alias(
             "color_code"))
@@ -128,10 +132,12 @@ FROM wine_samples
 
 
 def wine_split(wine: DataFrame, fractions=None, seed: int = SEED) -> DataFrame:
+    """Adds the seeded split of each sample."""
     return features.split_by_key(wine, "wine_id", fractions or TRAIN_TEST, seed)
 
 
 def wine_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded 80/20 split of the samples."""
     return wine_split(_wine(spark, data_dir)).select("wine_id", "split")
 
 
@@ -153,11 +159,13 @@ def train_quality_forest(spark: SparkSession, data_dir: str, model_path: str
 
 
 def wine_quality_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the seeded 100-tree forest (the model is saved)."""
     preds, _ = train_quality_forest(spark, data_dir, scratch_path(spark, "wine_forest_model"))
     return preds
 
 
 def wine_quality_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of a 100-tree forest regressor of the quality grade."""
     split = wine_split(_with_color(_wine(spark, data_dir)))
     model = models.train_regressor(split.filter(F.col("split") == "train"), MEASUREMENTS,
                                    ["is_red"], "quality")
@@ -173,6 +181,7 @@ def score_samples(spark: SparkSession, model_path: str, wine: DataFrame) -> Data
 
 
 def wine_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every sample with the saved forest."""
     _, path = train_quality_forest(spark, data_dir, scratch_path(spark, "wine_forest_model"))
     return score_samples(spark, path, _wine(spark, data_dir))
 
