@@ -57,6 +57,7 @@ def test_state_code_map(spark, sf_dir):
 
 def test_masked_view(spark, sf_dir):
     silver = customers.build_customer_silver(spark, sf_dir)
+    # Made-up group membership for the test.
     members = spark.createDataFrame([("admins", "ana"), ("staff", "bo")], "group string, user string")
     state = customers.most_frequent_state(silver)
     outsider = customers.masked_customers(silver, members, "bo", "admins", state)
