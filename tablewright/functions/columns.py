@@ -117,10 +117,12 @@ def first_integer(label: ColumnOrName) -> Column:
 
 
 def discounted_price(price: ColumnOrName, pct: ColumnOrName) -> Column:
-    """Price after a percentage discount, rounded half-even, at least 1."""
+    """Price after a percentage discount, rounded half-even to a whole
+    number (on the decimal value, so exact ties round as written), at
+    least 1."""
     p = _col(price)
-    raw = p * (F.lit(100) - _col(pct)) / F.lit(100)
-    return F.when(p.isNotNull(), F.greatest(F.bround(raw, 0), F.lit(1.0)))
+    raw = p.cast("decimal(38,10)") * (F.lit(100) - _col(pct)) / F.lit(100)
+    return F.when(p.isNotNull(), F.greatest(F.bround(raw, 0).cast("double"), F.lit(1.0)))
 
 
 def timestamp_from_hhmm(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName,
@@ -152,6 +154,14 @@ def round_half_up(value: ColumnOrName, digits: int = 2) -> Column:
     return F.round(_col(value).cast("decimal(38,10)"), digits).cast("double")
 
 
+def scale_round(value: ColumnOrName, factor: str, digits: int = 2) -> Column:
+    """``value * factor`` computed in decimal (``factor`` as text, such as
+    '0.9') and rounded half away from zero; a double."""
+    scale = len(factor.split(".")[1]) if "." in factor else 0
+    prod = _col(value).cast("decimal(38,10)") * F.lit(factor).cast(f"decimal(10,{scale})")
+    return F.round(prod, digits).cast("double")
+
+
 def shortest_decimal(value: ColumnOrName) -> Column:
     """A double as its shortest round-trip decimal text (19.9, not 19.90)."""
     return _col(value).cast("string")

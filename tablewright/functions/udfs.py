@@ -26,9 +26,9 @@ SQL_FUNCTIONS = {
         "coalesce(try_cast(nullif(regexp_extract(label, '([0-9]+)', 1), '') AS INT), 0)"),
     "discounted_price": (
         "price DOUBLE, label STRING DEFAULT NULL", "DOUBLE",
-        "CASE WHEN price IS NULL THEN NULL ELSE greatest(bround(price * (100 - "
-        "coalesce(try_cast(nullif(regexp_extract(label, '([0-9]+)', 1), '') AS INT), 0)) / 100, 0),"
-        " 1.0) END"),
+        "CASE WHEN price IS NULL THEN NULL ELSE greatest(CAST(bround(CAST(price AS DECIMAL(38,10))"
+        " * (100 - coalesce(try_cast(nullif(regexp_extract(label, '([0-9]+)', 1), '') AS INT), 0))"
+        " / 100, 0) AS DOUBLE), 1.0) END"),
     "review_annotation": (
         "sentiment STRING, followup STRING DEFAULT 'N'", "STRUCT<sentiment: STRING, followup: STRING>",
         "named_struct('sentiment', upper(trim(sentiment)), 'followup', upper(trim(followup)))"),
