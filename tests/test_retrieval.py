@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 
 from tablewright.plans import retrieval
 from tablewright.retrieval import search
@@ -54,10 +55,12 @@ def test_exact_search_block_shapes_agree(spark, sf_dir):
     assert [x[:3] for x in a] == [x[:3] for x in b]
 
 
-def test_approx_search_recall(spark, sf_dir):
-    expected = _brute(sf_dir, lambda r: True)
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_approx_search_recall(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    expected = _brute(d, lambda r: True)
     got = {}
-    for r in retrieval.vector_similarity_search_approx(spark, sf_dir).collect():
+    for r in retrieval.vector_similarity_search_approx(spark, d).collect():
         got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
     recalls = []
     for q, exp in expected.items():
@@ -65,7 +68,7 @@ def test_approx_search_recall(spark, sf_dir):
         assert len(rows) <= 4
         found = {v for _, v, _ in rows}
         recalls.append(len(found & {v for v, _ in exp}) / len(exp))
-        truth = dict((v, s) for v, s in _brute_pairs(sf_dir, q, [v for _, v, _ in rows]))
+        truth = dict((v, s) for v, s in _brute_pairs(d, q, [v for _, v, _ in rows]))
         for _, v, s in rows:
             assert abs(truth[v] - s) < 1e-9
     assert sum(recalls) / len(recalls) >= 0.9
