@@ -71,8 +71,10 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
 
     # Join state can grow large; keep it in RocksDB (off-heap, spills to
     # local disk, snapshotted to the checkpoint) unless the session chose a
-    # provider already.
-    if not spark.conf.get(STATE_PROVIDER_KEY, None):
+    # provider already. The provider is recorded in the query's checkpoint,
+    # so the session setting is restored once the query has run.
+    chose_provider = not spark.conf.get(STATE_PROVIDER_KEY, None)
+    if chose_provider:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     annotated_schema = spark.read.parquet(annotated_path).schema
     annotated = spark.readStream.schema(annotated_schema).parquet(annotated_path).drop("batch_id")
@@ -89,10 +91,14 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
         out.select(*review_jobs.TRIAGE_COLUMNS).write.mode("overwrite").parquet(
             f"{base}/joined/batch_id={batch_id}")
 
-    q2 = (joined.writeStream.foreachBatch(draft)
-          .option("checkpointLocation", f"{base}/_checkpoints/join")
-          .trigger(availableNow=True).start())
-    _run(q2)
+    try:
+        q2 = (joined.writeStream.foreachBatch(draft)
+              .option("checkpointLocation", f"{base}/_checkpoints/join")
+              .trigger(availableNow=True).start())
+        _run(q2)
+    finally:
+        if chose_provider:
+            spark.conf.unset(STATE_PROVIDER_KEY)
     stored = spark.read.parquet(f"{base}/joined").select(*review_jobs.TRIAGE_COLUMNS)
     return write_table(stored, f"{base}/answers")
 
