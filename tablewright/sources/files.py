@@ -174,3 +174,21 @@ def scan_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") ->
     if "/" in name_or_path or ":" in name_or_path:
         return spark.read.format(fmt).load(name_or_path)
     return spark.table(name_or_path)
+
+
+def read_binary(spark: SparkSession, folder: str, limit: int | None = None,
+                glob: str | None = None) -> DataFrame:
+    """``(path, modificationTime, length, content)`` of a folder's files, or
+    of the first ``limit`` paths in ascending order.
+
+    With a limit, the paths are chosen first from a listing that never reads
+    file contents (the ``content`` column is pruned), and only the chosen
+    files (at most ``limit`` paths pass through the driver) are read.
+    """
+    listing = list_folder(spark, folder, glob)
+    if limit is None:
+        return listing
+    paths = [r.path for r in listing.select("path").orderBy("path").limit(limit).collect()]
+    if not paths:
+        return listing.limit(0)
+    return spark.read.format("binaryFile").load(paths)

@@ -101,3 +101,17 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert "broadcast" in plan(rel.broadcast_if_small(small)).lower()
     assert "broadcast" not in plan(rel.broadcast_if_small(small, max_rows=5)).lower()
     assert "broadcast" not in plan(rel.broadcast_if_small(small, max_bytes=50)).lower()
+
+
+def test_read_binary_first_paths(spark, tmp_path):
+    from tablewright.sources.files import file_inventory, read_binary
+    # Made-up small files for the test.
+    for name, data in [("b.txt", b"beta"), ("a.txt", b"alpha"), ("c.bin", b"\x00\x01")]:
+        (tmp_path / name).write_bytes(data)
+    first = read_binary(spark, str(tmp_path), limit=2)
+    got = sorted((r.path.rsplit("/", 1)[-1], bytes(r.content)) for r in first.collect())
+    assert got == [("a.txt", b"alpha"), ("b.txt", b"beta")]
+    everything = read_binary(spark, str(tmp_path))
+    inv = {r.name: (r.extension, r.size) for r in file_inventory(
+        everything, length="length", modified="modificationTime").collect()}
+    assert inv == {"a.txt": ("txt", 5), "b.txt": ("txt", 4), "c.bin": ("bin", 2)}
