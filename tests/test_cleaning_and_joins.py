@@ -115,3 +115,23 @@ def test_read_binary_first_paths(spark, tmp_path):
     inv = {r.name: (r.extension, r.size) for r in file_inventory(
         everything, length="length", modified="modificationTime").collect()}
     assert inv == {"a.txt": ("txt", 5), "b.txt": ("txt", 4), "c.bin": ("bin", 2)}
+
+
+def test_read_files_by_extension(spark, tmp_path):
+    from tablewright.sources.files import read_files
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
+    df.write.json(str(tmp_path / "t.json"))
+    df.write.option("header", "true").csv(str(tmp_path / "t.csv"))
+    df.write.orc(str(tmp_path / "t.orc"))
+    df.write.parquet(str(tmp_path / "t.parquet"))
+    df.write.option("rowTag", "row").format("xml").save(str(tmp_path / "t.xml"))
+    for ext in ("json", "orc", "parquet"):
+        got = read_files(spark, str(tmp_path / f"t.{ext}"), schema="id int, name string")
+        assert sorted(map(tuple, got.collect()), key=repr) == [(1, "a"), (2, None)], ext
+    got = read_files(spark, str(tmp_path / "t.csv"), schema="id int, name string", header="true")
+    assert sorted(map(tuple, got.collect()), key=repr) == [(1, "a"), (2, None)]
+    got = read_files(spark, str(tmp_path / "t.xml"), schema="id int, name string", rowTag="row")
+    assert sorted(map(tuple, got.collect()), key=repr) == [(1, "a"), (2, None)]
+    lines = read_files(spark, str(tmp_path / "t.csv"), fmt="text")
+    assert any(r.value == "1,a" for r in lines.collect())
