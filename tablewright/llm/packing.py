@@ -13,8 +13,7 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -26,54 +25,50 @@ from tablewright.session import configure, load
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-#: Words whose token ids are remembered, per Python worker.
-CACHED_WORDS = 400_000
 #: Tokens per batch handed back to Spark.
 BATCH_TOKENS = 1 << 20
 
-# a space that is not followed by a visible character
-_LOOSE_SPACE = re.compile(r" (?=\s|$)")
+# how byte-level vocabularies cut a text before they merge bytes
+_BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+                     r"|\s+(?!\S)|\s+")
 
 
-class TokenEncoder:
-    """Token ids of texts as little-endian unsigned 32-bit numbers.
-
-    Byte-level vocabularies split a text before every space that a visible
-    character follows, so the ids of a text are those of its words one after
-    another. Most words repeat, and their ids are looked up instead of being
-    computed again.
-    """
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
-        spec = json.loads(vocabulary)
-        split = spec.get("pre_tokenizer") or {}
-        self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
-                        and not split.get("add_prefix_space") and not spec.get("normalizer"))
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        if not self.by_word or _LOOSE_SPACE.search(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        known = self.words
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        if new := [w for w in set(words) if w not in known]:
-            known.update(zip(new, self._encode([" " + w for w in new])))
-        return b"".join([self._encode([first])[0], *map(known.__getitem__, words)])
+def _byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: visible
+    ones stand for themselves, the others follow from code point 256 on."""
+    visible = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> TokenEncoder:
-    return TokenEncoder(vocabulary)
+def token_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from a text to its token ids, for a tokenizer file's content.
+
+    Strings of special tokens are ordinary text. Plain byte-level BPE
+    vocabularies, whose ids follow the order of their merges, are run by
+    ``tiktoken``, which gives the same ids several times faster; all others
+    by ``tokenizers``.
+    """
+    spec = json.loads(vocabulary)
+    model, split = spec["model"], spec.get("pre_tokenizer") or {}
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model.get("merges", [])]
+    if (model.get("type") == "BPE" and not model.get("dropout") and not spec.get("normalizer")
+            and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+            and not split.get("add_prefix_space") and merged == sorted(merged)):
+        import tiktoken
+
+        special = {t["content"] for t in spec.get("added_tokens", [])}
+        letters = _byte_letters()
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items()
+                 if token not in special}
+        return tiktoken.Encoding("vocabulary", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks,
+                                 special_tokens={}).encode_ordinary
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 class LevelPacker:
@@ -166,10 +161,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, key: str = "doc_id
                             F.spark_partition_id().cast("long").alias("_part"))
     schema = (f"`{key}` {documents.schema[key].dataType.simpleString()}, start long, length long, "
               "doc_tokens long, ids binary, sequence_id long, offset long")
-    closing = np.asarray([end], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = _encoder(vocabulary.value), LevelPacker(size)
+        encode, packer = token_encoder(vocabulary.value), LevelPacker(size)
         made, ready, tokens, part, key_type = 0, [], 0, 0, pa.null()
 
         def batch() -> pa.RecordBatch:
@@ -191,9 +185,10 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, key: str = "doc_id
             key_type = rows.schema.field("_key").type
             part = rows.column("_part")[0].as_py() if rows.num_rows else part
             for name, words in zip(rows.column("_key").to_pylist(), rows.column("_text")):
-                ids = encoder.encode(words.as_py()) + closing
-                ready += packer.add((name, len(ids) // 4), ids)
-                tokens += len(ids) // 4
+                ids = encode(words.as_py())
+                ids.append(end)
+                ready += packer.add((name, len(ids)), np.asarray(ids, "<u4").tobytes())
+                tokens += len(ids)
                 if tokens >= BATCH_TOKENS:
                     yield batch()
                     ready, tokens = [], 0
