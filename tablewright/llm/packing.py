@@ -26,7 +26,7 @@ from tablewright.session import configure, load
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 #: Tokens per batch handed back to Spark.
-BATCH_TOKENS = 1 << 20
+BATCH_TOKENS = 1 << 18
 
 # how byte-level vocabularies cut a text before they merge bytes
 _BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"

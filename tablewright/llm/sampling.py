@@ -57,7 +57,8 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], bytes]) -> byte
         yield pd.DataFrame({"model": [fit(rows.reset_index(drop=True))]})
 
     columns = sample.columns
-    return bytes(sample.repartition(1).mapInPandas(run, "model binary").first()["model"])
+    row = sample.repartition(1).mapInPandas(run, "model binary").first()
+    return bytes(row["model"]) if row else fit(pd.DataFrame(columns=columns))  # no sample, no task
 
 
 def hash_text(text: str) -> int:
@@ -66,7 +67,7 @@ def hash_text(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), 7)
 
 
-def text_blocks(texts, budget: int = 1 << 20) -> Iterator[list[str]]:
+def text_blocks(texts, budget: int = 1 << 18) -> Iterator[list[str]]:
     """Runs of whole texts of about ``budget`` characters together (one
     longer text is a run of its own), so array work stays small. A missing
     text counts as empty."""
