@@ -167,11 +167,20 @@ def shortest_decimal(value: ColumnOrName) -> Column:
     return _col(value).cast("string")
 
 
+def strict_json(text: ColumnOrName) -> Column:
+    """JSON text as a variant; NULL for anything else, also for valid JSON
+    with other text behind it, which the parser itself accepts."""
+    end = "<end of text>"
+    # as the first of two elements, the text has to end where its value ends
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{end}"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == end, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 # ------------------------------------------------------- personal data
 
-# Email: a run of letters, digits and . _ % + - then @ and a domain of
-# letters, digits, dots and hyphens that contains a dot.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]*\.[A-Za-z0-9.-]*"
+# Email: a run of letters (of any script), digits and . _ % + - then @ and a
+# domain of letters, digits, dots and hyphens that contains a dot.
+EMAIL_PATTERN = r"[\p{L}\p{M}0-9._%+-]+@[\p{L}\p{M}0-9-]*\.[\p{L}\p{M}0-9.-]*"
 # Phone-like: 7 or more digits, single spaces or hyphens allowed between them.
 PHONE_PATTERN = r"[0-9](?:[ -]?[0-9]){6,}"
 EMAIL_MARKER = "[EMAIL]"

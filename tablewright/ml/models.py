@@ -41,6 +41,12 @@ def _numeric_inputs(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in numeric})
 
 
+def on_all_cores(data: DataFrame) -> DataFrame:
+    """Deals the rows out to as many partitions as there are cores, so that a
+    small table does not train in one task."""
+    return data.repartition(data.sparkSession.sparkContext.defaultParallelism)
+
+
 def train_classifier(train: DataFrame, numeric: Sequence[str], extra: Sequence[str], label: str,
                      estimator=None) -> PipelineModel:
     """Fits imputation, assembly and a classifier; the label column holds the
@@ -51,7 +57,7 @@ def train_classifier(train: DataFrame, numeric: Sequence[str], extra: Sequence[s
     stages = feature_pipeline(numeric, extra, scale=isinstance(est, LogisticRegression)) + [est]
     data = _numeric_inputs(train.filter(F.col(label).isNotNull()), numeric).withColumn(
         "_label", F.col(label).cast("double"))
-    return Pipeline(stages=stages).fit(data)
+    return Pipeline(stages=stages).fit(on_all_cores(data))
 
 
 def train_regressor(train: DataFrame, numeric: Sequence[str], extra: Sequence[str], label: str,

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import strict_json
+
 
 def _variant_schema_to_ddl(schema: str) -> str:
     """Turns a ``schema_of_variant_agg`` result into a ``from_json`` schema:
@@ -24,7 +26,7 @@ def infer_json_schemas(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """Schemas of JSON text columns inferred over all valid, non-NULL values
     in one aggregate pass (a partial aggregate per task, merged at the end).
     An empty array alone does not decide an element type."""
-    row = df.agg(*[F.expr(f"schema_of_variant_agg(try_parse_json(`{c}`))").alias(c)
+    row = df.agg(*[F.schema_of_variant_agg(strict_json(F.col(f"`{c}`"))).alias(c)
                    for c in columns]).first()
     return {c: _variant_schema_to_ddl(row[c] or "STRING") for c in columns}
 
@@ -32,7 +34,7 @@ def infer_json_schemas(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 def parse_json_column(column: str | Column, schema: str) -> Column:
     """JSON text to a typed value; invalid JSON gives NULL."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.from_json(c, schema, {"mode": "PERMISSIVE"})
+    return F.when(strict_json(c).isNotNull(), F.from_json(c, schema, {"mode": "PERMISSIVE"}))
 
 
 def explode_with_position(df: DataFrame, column: str, pos: str, value: str) -> DataFrame:

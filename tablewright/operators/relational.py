@@ -139,6 +139,8 @@ def global_rank_desc(df: DataFrame, order: str, rank_name: str) -> DataFrame:
     range partition plus the totals of the partitions before it (a table
     with one row per partition). No step puts all values in one task.
     """
+    # stored first: a sum of doubles computed again may differ in its last digit
+    df = materialize(df)
     counts = df.groupBy(order).agg(F.count(F.lit(1)).alias("_n"))
     ordered = (counts.filter(F.col(order).isNotNull())
                .repartitionByRange(F.col(order).desc())

@@ -17,6 +17,7 @@ from tablewright.operators import changes
 from tablewright.operators.relational import join_lookup, scalar
 from tablewright.session import configure, load, scratch_path, write_table
 from tablewright.sources.loads import load_new_files, read_loaded
+from tablewright.streaming.ingest import table_source
 
 # Value columns of a current customer row (besides customer_id).
 CUSTOMER_COLUMNS = ["name", "email", "address", "city", "state", "zip_code", "timestamp",
@@ -34,8 +35,8 @@ def load_feed_bronze(spark: SparkSession, data_dir: str, bronze_path: str,
                      checkpoint_path: str) -> int:
     """Loads the feed files not loaded before into bronze; returns rows added."""
     schema = load(spark, data_dir, "customer_feed").schema
-    return load_new_files(spark, data_dir, "parquet", schema, bronze_path, checkpoint_path,
-                          glob="customer_feed.parquet")
+    return load_new_files(spark, table_source(data_dir, "customer_feed"), "parquet", schema,
+                          bronze_path, checkpoint_path)
 
 
 def customer_silver_frame(bronze: DataFrame, state_lookup: DataFrame) -> DataFrame:

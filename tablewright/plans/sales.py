@@ -22,7 +22,7 @@ from tablewright.operators import quality
 from tablewright.operators import relational as rel
 from tablewright.session import configure, load, scratch_path, write_table
 from tablewright.sources.files import export_csv, read_csv
-from tablewright.streaming.ingest import refresh_streaming_table, refresh_with_batches
+from tablewright.streaming.ingest import refresh_streaming_table, table_source, refresh_with_batches
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -692,8 +692,8 @@ def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams order_records into a target table, stamping each refresh."""
     schema = _orders(spark, data_dir).schema
     base = scratch_path(spark, "order_stream")
-    refresh_streaming_table(spark, data_dir, "parquet", schema, f"{base}/table",
-                            f"{base}/_checkpoint", glob="order_records.parquet")
+    refresh_streaming_table(spark, table_source(data_dir, "order_records"), "parquet", schema,
+                            f"{base}/table", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/table")
 
 

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.streaming.ingest import keep_progress
+from tablewright.streaming.ingest import FILE_AGE, keep_progress
 
 
 def load_new_files(spark: SparkSession, source_path: str, fmt: str, schema: StructType | str,
@@ -32,7 +33,7 @@ def load_new_files(spark: SparkSession, source_path: str, fmt: str, schema: Stru
     resumed from the checkpoint without duplicating committed batches.
     """
     keep_progress(spark)
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", FILE_AGE)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     if glob:
@@ -61,8 +62,10 @@ def read_loaded(spark: SparkSession, target_path: str, schema: StructType | str
 def _loaded_paths(spark: SparkSession, manifest_path: str) -> set[str]:
     try:
         return {r.path for r in spark.read.parquet(manifest_path).select("path").collect()}
-    except Exception:  # no manifest yet: nothing loaded
-        return set()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()  # no manifest yet: nothing loaded
 
 
 def load_merge_schema(spark: SparkSession, files: Sequence[str], fmt: str, target_path: str,

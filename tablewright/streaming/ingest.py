@@ -21,6 +21,18 @@ from pyspark.sql.types import StructType
 PROGRESS_KEPT = 100_000
 
 
+# A file source forgets, and skips, files this much older than the newest one
+# it has seen. Late and long-kept files must count, so the age is 100 years.
+FILE_AGE = "36500d"
+
+
+def table_source(data_dir: str, name: str) -> str:
+    """Path of a stored table for a file stream, whether the table is one
+    file or a folder of them. A stream takes a plain path for a folder, but
+    lists whatever a pattern matches; this one matches the table alone."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def keep_progress(spark: SparkSession) -> None:
     key = "spark.sql.streaming.numRecentProgressUpdates"
     if int(spark.conf.get(key, "100")) < PROGRESS_KEPT:
@@ -30,7 +42,7 @@ def keep_progress(spark: SparkSession) -> None:
 def _stream(spark: SparkSession, source_path: str, fmt: str, schema: StructType | str,
             glob: str | None, options: dict | None) -> DataFrame:
     keep_progress(spark)
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     for k, v in (options or {}).items():

@@ -26,7 +26,7 @@ from tablewright.functions.columns import is_blank
 from tablewright.operators import quality
 from tablewright.plans import reviews as review_jobs
 from tablewright.session import write_table
-from tablewright.streaming.ingest import _run
+from tablewright.streaming.ingest import FILE_AGE, _run
 
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -61,7 +61,7 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
                                            f"{base}/calls/annotate/batch_id={batch_id}")
         out.write.mode("overwrite").parquet(f"{annotated_path}/batch_id={batch_id}")
 
-    reader = spark.readStream.schema(reviews_schema)
+    reader = spark.readStream.schema(reviews_schema).option("maxFileAge", FILE_AGE)
     if reviews_glob:
         reader = reader.option("pathGlobFilter", reviews_glob)
     q1 = (reader.parquet(reviews_path).writeStream.foreachBatch(annotate)
@@ -77,8 +77,8 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
     if chose_provider:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     annotated_schema = spark.read.parquet(annotated_path).schema
-    annotated = spark.readStream.schema(annotated_schema).parquet(annotated_path).drop("batch_id")
-    people_reader = spark.readStream.schema(reviewers_schema)
+    annotated = spark.readStream.schema(annotated_schema).option("maxFileAge", FILE_AGE).parquet(annotated_path).drop("batch_id")
+    people_reader = spark.readStream.schema(reviewers_schema).option("maxFileAge", FILE_AGE)
     if reviewers_glob:
         people_reader = people_reader.option("pathGlobFilter", reviewers_glob)
     people = people_reader.parquet(reviewers_path).select(
