@@ -9,6 +9,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.aggregates import rank_quantiles
+from tablewright.operators.relational import scalar
+
 
 def encode_ordinal(column: str | Column, mapping: Mapping[str, int]) -> Column:
     """Category to number by an explicit map (exact match); any other value
@@ -75,3 +78,20 @@ def split_by_key(df: DataFrame, key: str, fractions: Mapping[str, float], seed:
             cond = u < F.lit(upper)
             expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return df.withColumn(name, expr)
+
+
+def split_by_time(df: DataFrame, time: str, until: Mapping[str, float], name: str = "split") -> DataFrame:
+    """Assigns each row a split by its place in time: the first label whose
+    share in ``until`` (ascending, the last one 1) is above the share of rows
+    that are earlier. Rows of equal time stay together, so every row of a
+    split is earlier than every row of the next; rows without a time get NULL.
+    """
+    *cuts, last = until.items()
+    kind = df.schema[time].dataType.simpleString()
+    split = F.when(F.col(time).isNull(), F.lit(None).cast("string"))
+    latest = rank_quantiles(df, time, [share for _, share in cuts])
+    for label, share in cuts:
+        # as text, which keeps a time without a zone as it is
+        value = scalar(latest.where(F.col("probability") == share).select(F.col("value").cast("string")))
+        split = split.when(F.col(time) <= value.cast(kind), label)
+    return df.withColumn(name, split.otherwise(last[0]))

@@ -1,9 +1,10 @@
 """Aggregates: order statistics, profiles, histograms, pivots and maps.
 
 Exact order statistics (quartiles, medians, rank quantiles) are computed
-without gathering a group's values into one task: rows are range-partitioned
-by (group, value), so a hot group is spread over many partitions, and each
-row's position inside its group is derived from per-partition counts.
+without gathering a group's values into one task: rows are counted per group
+and value, the counts are range-partitioned, so a hot group is spread over
+many partitions, and a value's position inside its group is derived from
+running and per-partition sums.
 """
 
 from __future__ import annotations
@@ -18,39 +19,39 @@ from tablewright.session import materialize
 
 
 def positions_within(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Adds ``_pos`` (0-based position of the row in its group ordered by
-    ``value``) and ``_n`` (group size). NULL values must be removed first.
-
-    Range partitioning on (keys, value) splits even a group holding a third
-    of all rows across many tasks. The per (partition, group) count table has
-    at most one row per group plus one per partition.
+    """The distinct values of each group with ``_copies`` (the rows that hold
+    the value), ``_pos`` (0-based position of the first of them in the group
+    ordered by ``value``) and ``_n`` (group size). NULL values must be removed
+    first.
+
+    Rows are counted per value before anything is ordered, so a value that
+    fills most of a table is one row from then on, and range partitioning on
+    (keys, value) splits a group with many values across tasks. The totals per
+    partition have at most one row per group plus one per partition.
     """
     keys = list(keys)
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ids = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()).withColumns({
-        "_pid": F.shiftright("_id", 33),
-        "_local": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)),
-    }).drop("_id"))
-    gkeys = ["_pid"] + keys
-    pieces = ids.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_c"),
-                                     F.min("_local").alias("_first"))
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_copies"))
+    placed = materialize(counts.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
     wgroup = Window.partitionBy(*[F.col(k) for k in keys]) if keys else Window.partitionBy(F.lit(1))
+    before = (Window.unboundedPreceding, -1)
     renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
-    pieces = pieces.select(
-        F.col("_pid").alias("_ppid"), *[F.col(k).alias(renamed[k]) for k in keys], "_first",
-        F.coalesce(F.sum("_c").over(wgroup.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    pieces = placed.groupBy("_pid", *keys).agg(F.sum("_copies").alias("_c")).select(
+        F.col("_pid").alias("_ppid"), *[F.col(k).alias(renamed[k]) for k in keys],
+        F.coalesce(F.sum("_c").over(wgroup.orderBy("_pid").rowsBetween(*before)), F.lit(0)).alias("_offset"),
         F.sum("_c").over(wgroup).alias("_n"),
     )
     cond = [F.col("_pid") == F.col("_ppid")] + [F.col(k).eqNullSafe(F.col(renamed[k]))
                                                 for k in keys]
-    joined = ids.join(broadcast_if_small(pieces), cond, "inner")
-    return joined.select(
-        *df.columns,
-        (F.col("_local") - F.col("_first") + F.col("_offset")).alias("_pos"),
-        "_n",
-    )
+    inside = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(*before)
+    local = placed.withColumn("_local", F.coalesce(F.sum("_copies").over(inside), F.lit(0)))
+    return local.join(broadcast_if_small(pieces), cond, "inner").select(
+        *keys, value, "_copies", (F.col("_local") + F.col("_offset")).alias("_pos"), "_n")
+
+
+def _holds(position: Column) -> Column:
+    """Whether a row of ``positions_within`` holds a 0-based position."""
+    return position.between(F.col("_pos"), F.col("_pos") + F.col("_copies") - 1)
 
 
 def interpolated_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -66,14 +67,14 @@ def interpolated_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     needed = None
     for p in probs.values():
         at = F.lit(p) * (F.col("_n") - 1)
-        cond = (F.col("_pos") == F.floor(at)) | (F.col("_pos") == F.ceil(at))
+        cond = _holds(F.floor(at)) | _holds(F.ceil(at))
         needed = cond if needed is None else needed | cond
     picked = pos.filter(needed)
     aggs = []
     for name, p in probs.items():
         at = F.lit(p) * (F.col("_n") - 1)
-        aggs.append(F.max(F.when(F.col("_pos") == F.floor(at), F.col(value))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(F.col("_pos") == F.ceil(at), F.col(value))).alias(f"_{name}_hi"))
+        aggs.append(F.max(F.when(_holds(F.floor(at)), F.col(value))).alias(f"_{name}_lo"))
+        aggs.append(F.max(F.when(_holds(F.ceil(at)), F.col(value))).alias(f"_{name}_hi"))
         aggs.append(F.max(at - F.floor(at)).alias(f"_{name}_frac"))
     grouped = picked.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys]
@@ -89,9 +90,9 @@ def rank_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     ``max(1, ceil(p*n))`` among non-NULL values. One row per (keys, p)."""
     keys = list(keys)
     pos = positions_within(df.select(*keys, value).filter(F.col(value).isNotNull()), keys, value)
-    # Each row keeps the probabilities whose target rank it holds (usually none).
+    # Each value keeps the probabilities whose target rank it holds (usually none).
     hits = F.filter(F.array(*[F.lit(float(p)) for p in probs]),
-                    lambda p: F.col("_pos") + 1 == F.greatest(F.ceil(p * F.col("_n")), F.lit(1)))
+                    lambda p: _holds(F.greatest(F.ceil(p * F.col("_n")), F.lit(1)) - 1))
     targets = pos.filter(F.size(hits) > 0).select(*keys, value, F.explode(hits).alias(
         "probability"))
     return targets.select(*keys, "probability", F.col(value).alias("value"))

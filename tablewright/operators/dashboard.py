@@ -53,6 +53,7 @@ class Widget:
     dataset: str
     dimensions: Sequence[str]
     measures: Mapping[str, Column] = field(default_factory=dict)
+    details: Sequence[str] = ()
 
 
 def applicable_filters(filters: Sequence[Filter], widget: Widget) -> list[Filter]:
@@ -69,10 +70,10 @@ def apply_filters(df: DataFrame, filters: Sequence[Filter], widget: Widget) -> D
 
 
 def widget_query(df: DataFrame, widget: Widget, disaggregated: bool = False) -> DataFrame:
-    """Groups by the widget's dimensions and computes its measures, or
-    returns the detail rows when ``disaggregated``."""
+    """Groups by the widget's dimensions and computes its measures, or when
+    ``disaggregated`` returns every row's dimensions and detail columns."""
     if disaggregated:
-        return df.select(*widget.dimensions, *widget.measures.keys())
+        return df.select(*widget.dimensions, *widget.details)
     return df.groupBy(*widget.dimensions).agg(
         *[m.alias(name) for name, m in widget.measures.items()])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import (DELAY_BAND_OTHERWISE, DELAY_BANDS, band,
                                            round_half_up, strict_int, timestamp_from_hhmm)
+from tablewright.ml.features import split_by_time
 from tablewright.operators import quality
 from tablewright.session import configure, load, scratch_path, write_table
 
@@ -126,3 +127,22 @@ def add_row_id(df: DataFrame, path: str, name: str = "row_id") -> DataFrame:
 def flight_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight log with a unique row id, stored once."""
     return add_row_id(_flights(spark, data_dir), scratch_path(spark, "flights_keyed"))
+
+
+def flight_delay_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training data for delay bands: valid flights, the first three fifths of
+    them by departure for training, the next for validation, the last for
+    testing. What is only known after landing is left out."""
+    flights = clean_flight_records(spark, data_dir).drop("elapsed_time_diff")
+    return split_by_time(flights, "flight_datetime", {"train": 0.6, "validation": 0.8, "test": 1.0})
+
+
+FLIGHT_DELAY_TRAINING_SPLIT_SQL = f"""
+WITH c AS ({CLEAN_FLIGHT_RECORDS_SQL}),
+r AS (SELECT *, (rank() OVER (PARTITION BY flight_datetime IS NULL ORDER BY flight_datetime) - 1)
+                / count(*) OVER (PARTITION BY flight_datetime IS NULL) AS earlier FROM c)
+SELECT flight_num, carrier, origin, dest, flight_datetime, delay_category,
+       CASE WHEN flight_datetime IS NULL THEN NULL WHEN earlier < CAST(0.6 AS DOUBLE) THEN 'train'
+            WHEN earlier < CAST(0.8 AS DOUBLE) THEN 'validation' ELSE 'test' END AS split
+FROM r
+"""

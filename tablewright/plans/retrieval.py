@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tablewright.evaluation import responses as resp
 from tablewright.inference import calls
 from tablewright.operators.relational import join_lookup
+from tablewright.plans.traces import last_user_messages
 from tablewright.retrieval import embed, search
-from tablewright.session import configure, load, scratch_path
+from tablewright.session import configure, load, materialize, scratch_path
 
 SEARCH_K = 4
 
@@ -39,6 +40,31 @@ def vector_similarity_search_approx(spark: SparkSession, data_dir: str, k: int =
     return search.approx_search(queries, index, k)
 
 
+def search_index(index: DataFrame, questions: DataFrame, embedder_factory, k: int = SEARCH_K) -> DataFrame:
+    """The k documents of a stored index most similar to each question.
+
+    ``index`` has ``id``, ``document`` and ``embedding`` (see ``sync_index``),
+    ``questions`` has ``request_id`` and ``question``. Only the questions are
+    embedded, each distinct one once. Returns ``request_id``, ``rank``, ``id``,
+    ``document`` and ``score`` (cosine, six digits), ties by smaller id.
+    """
+    # numbers that follow the order of the ids, so that ties can go by them
+    numbered = materialize(index.repartitionByRange("id").sortWithinPartitions("id").select(
+        F.monotonically_increasing_id().alias("vec_id"), "id", "document", F.col("embedding").alias("ivec")))
+    distinct = questions.where("question IS NOT NULL").select("question").distinct()
+    asked = materialize(embed.embed_with(distinct, "question", "qvec", embedder_factory)
+                        .withColumn("query_id", F.monotonically_increasing_id()))
+    hits = search.exact_search(asked.select("query_id", "qvec"), numbered.select("vec_id", "ivec"), k, digits=6)
+    documents = hits.join(numbered.select("vec_id", "id", "document"), "vec_id")
+    requests = join_lookup(questions.select("request_id", "question"), asked.select("question", "query_id"), "question")
+    return requests.join(documents, "query_id").select("request_id", "rank", "id", "document", "score")
+
+
+def logged_question_search(spark: SparkSession, data_dir: str, index: DataFrame, embedder_factory) -> DataFrame:
+    """Product documents for the question of every logged request."""
+    return search_index(index, last_user_messages(spark, data_dir), embedder_factory)
+
+
 def review_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of hashed term vectors between each review and its
     product's catalog description (NULL when either text is missing)."""

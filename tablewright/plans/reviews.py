@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import is_blank, mask_personal_data
 from tablewright.inference import calls
 from tablewright.operators import aggregates as agg
+from tablewright.operators.dashboard import Widget, widget_query
 from tablewright.operators.relational import join_lookup
 from tablewright.session import configure, load, scratch_path, write_table
 
@@ -278,3 +279,28 @@ def review_sentiment_by_product(spark: SparkSession, data_dir: str) -> DataFrame
     label, _ = sentiment_by_lexicon("review")
     return _reviews(spark, data_dir).groupBy("productid", label.alias("sentiment")).agg(
         F.count(F.lit(1)).alias("reviews"))
+
+
+def review_dashboard(reviews: DataFrame, annotated: DataFrame) -> DataFrame:
+    """All data of the review dashboard, a row per mark, keyed by ``widget``.
+
+    ``reviews`` are the reviews received; ``annotated`` those that were triaged,
+    with ``customer_id``, ``review``, ``product_name``, ``entity_sentiment`` and
+    ``followup``. Counters have one row even if nothing counts. The detail list
+    has a row per review that needs an answer.
+    """
+    open_reviews = annotated.where("followup = 'Y'")
+    count = {"value": F.count(F.lit(1))}
+    details = Widget("followup_details", 1, "followups", (), details=("customer_id", "review", "product_name"))
+    parts = [(reviews, Widget("reviews_received", 1, "reviews", (), count)),
+             (open_reviews, Widget("followups_required", 1, "followups", (), count)),
+             (annotated, Widget("sentiment_count", 1, "annotated", ("entity_sentiment",), count)),
+             (open_reviews, Widget("product_complaints", 1, "followups", ("product_name",), count))]
+    out = widget_query(open_reviews, details, disaggregated=True).select(
+        F.lit(details.name).alias("widget"), F.lit(None).cast("string").alias("label"),
+        F.lit(None).cast("bigint").alias("value"), *details.details)
+    for rows, widget in parts:
+        label = F.col(widget.dimensions[0]) if widget.dimensions else F.lit(None).cast("string")
+        out = out.unionByName(widget_query(rows, widget).select(
+            F.lit(widget.name).alias("widget"), label.alias("label"), "value"), allowMissingColumns=True)
+    return out

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.relational import join_lookup
 from tablewright.session import configure, load
 
 
@@ -43,3 +44,39 @@ FROM customer c JOIN orders o ON o.o_custkey = c.c_custkey
 GROUP BY c.c_mktsegment, o.o_orderstatus
 ORDER BY c.c_mktsegment, o.o_orderstatus
 """
+
+
+def order_history_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales dashboard's main dataset: every order line with its order,
+    customer, the customer's nation and its product.
+
+    Lines without an order, customer or product are left out; a customer
+    without a known nation stays. The small sides are broadcast if their size
+    allows, so that mostly only lines and orders are shuffled.
+    """
+    configure(spark)
+    nations = load(spark, data_dir, "nation").select(
+        F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("customer_nation"))
+    customers = join_lookup(load(spark, data_dir, "customer").select("c_custkey", "c_name", "c_nationkey"),
+                            nations, "c_nationkey", "left")
+    orders = join_lookup(
+        load(spark, data_dir, "orders").select("o_orderkey", "o_orderdate", "o_orderstatus",
+                                               F.col("o_custkey").alias("c_custkey")),
+        customers.select("c_custkey", F.col("c_name").alias("customer_name"), "customer_nation"), "c_custkey")
+    lines = join_lookup(
+        load(spark, data_dir, "lineitem").select("l_orderkey", F.col("l_partkey").alias("p_partkey"),
+                                                 "l_quantity", "l_extendedprice"),
+        load(spark, data_dir, "part").select("p_partkey", F.col("p_name").alias("product_name")), "p_partkey")
+    return lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).select(
+        F.col("o_orderkey").alias("order_key"), F.col("o_orderdate").alias("order_date"),
+        F.col("o_orderstatus").alias("order_status"), "customer_name", "customer_nation", "product_name",
+        F.col("l_quantity").cast("double").alias("quantity"), F.col("l_extendedprice").cast("double").alias("amount"))
+
+
+ORDER_HISTORY_DATASET_SQL = """
+SELECT o_orderkey AS order_key, o_orderdate AS order_date, o_orderstatus AS order_status,
+       c_name AS customer_name, n_name AS customer_nation, p_name AS product_name,
+       CAST(l_quantity AS DOUBLE) AS quantity, CAST(l_extendedprice AS DOUBLE) AS amount
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+JOIN part ON l_partkey = p_partkey LEFT JOIN nation ON c_nationkey = n_nationkey
+"""

@@ -58,10 +58,11 @@ def read_with_rescue(spark: SparkSession, path: str, schema: StructType) -> Data
     Each record is parsed as a map of field text; declared fields are cast
     with ``try_cast``. ``_rescued_data`` is a JSON object, keys ascending, of
     the fields whose value did not cast plus fields the schema does not
-    declare, with their original text; NULL when there are none.
+    declare, with their original text; NULL when there are none. A record
+    that is not a JSON object is kept there as it is.
     """
     raw = spark.read.text(path).select(
-        F.from_json("value", "map<string,string>").alias("_m"))
+        "value", F.from_json("value", "map<string,string>").alias("_m"))
     declared = [f.name for f in schema.fields]
     cols = []
     for f in schema.fields:
@@ -75,7 +76,7 @@ def read_with_rescue(spark: SparkSession, path: str, schema: StructType) -> Data
         failed = F.map_concat(failed, F.when(bad, F.create_map(F.lit(f.name), text)).otherwise(
             F.create_map().cast("map<string,string>")))
     ordered = F.map_from_entries(F.array_sort(F.map_entries(failed)))
-    rescued = F.when(F.size(failed) > 0, F.to_json(ordered))
+    rescued = F.when(F.col("_m").isNull(), F.col("value")).when(F.size(failed) > 0, F.to_json(ordered))
     return raw.select(*cols, rescued.alias("_rescued_data"))
 
 

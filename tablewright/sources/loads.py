@@ -12,6 +12,7 @@ Parquet schema merging on read widens the target instead of failing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -59,13 +60,15 @@ def read_loaded(spark: SparkSession, target_path: str, schema: StructType | str
     return reader.parquet(target_path)
 
 
-def _loaded_paths(spark: SparkSession, manifest_path: str) -> set[str]:
+def _manifest(spark: SparkSession, target_path: str) -> DataFrame:
+    """Files loaded so far (``path``) and the folder of each one's run."""
+    path = f"{target_path.rstrip('/')}/_manifest"
     try:
-        return {r.path for r in spark.read.parquet(manifest_path).select("path").collect()}
+        return spark.read.schema("path string, run string").parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return set()  # no manifest yet: nothing loaded
+        return spark.createDataFrame([], "path string, run string")  # nothing loaded yet
 
 
 def load_merge_schema(spark: SparkSession, files: Sequence[str], fmt: str, target_path: str,
@@ -74,28 +77,30 @@ def load_merge_schema(spark: SparkSession, files: Sequence[str], fmt: str, targe
     Parquet table at ``target_path``, adding columns that new files bring.
 
     All new files are read in one pass (their schemas inferred together), so
-    rows of a file lacking a field get NULL there. Earlier appends with fewer
-    columns are widened on read by Parquet schema merging. A manifest table
-    beside the data lists loaded files, so a rerun adds 0 rows. Returns the
-    number of rows inserted, observed while writing (no second pass).
+    rows of a file lacking a field get NULL there. Earlier runs with fewer
+    columns are widened on read by Parquet schema merging. Each run writes a
+    folder of its own, and a manifest beside the data lists the loaded files
+    with their run. Only runs that it lists are read, so a run that was stopped
+    before it got there leaves no rows behind and is simply repeated. Returns
+    the number of rows inserted, observed while writing (no second pass).
     """
-    manifest = f"{target_path.rstrip('/')}/_manifest"
-    data = f"{target_path.rstrip('/')}/data"
-    done = _loaded_paths(spark, manifest)
-    new = [p for p in files if p not in done]
+    target = target_path.rstrip("/")
+    given = spark.createDataFrame([(p,) for p in files], "path string").distinct()
+    new = [r.path for r in given.join(_manifest(spark, target), "path", "left_anti").collect()]
     if not new:
         return 0
     reader = spark.read.format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    observation = Observation("load_merge_schema")
+    observation, run = Observation("load_merge_schema"), f"run-{uuid.uuid4().hex[:12]}"
     batch = reader.load(new).observe(observation, F.count(F.lit(1)).alias("rows"))
-    batch.write.mode("append").parquet(data)
-    spark.createDataFrame([(p,) for p in new], "path string").write.mode("append").parquet(
-        manifest)
+    batch.write.parquet(f"{target}/data/{run}")
+    spark.createDataFrame([(p, run) for p in new], "path string, run string").write.mode("append").parquet(
+        f"{target}/_manifest")
     return int(observation.get["rows"])
 
 
 def read_merged(spark: SparkSession, target_path: str) -> DataFrame:
-    """The widened table: Parquet files read with schema merging."""
-    return spark.read.option("mergeSchema", "true").parquet(f"{target_path.rstrip('/')}/data")
+    """The widened table: the listed runs' files, read with schema merging."""
+    runs = [r.run for r in _manifest(spark, target_path).select("run").distinct().collect()]  # one per load
+    return spark.read.option("mergeSchema", "true").parquet(*(f"{target_path.rstrip('/')}/data/{r}" for r in runs))

@@ -85,3 +85,16 @@ def refresh_with_batches(spark: SparkSession, source_path: str, fmt: str,
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     return _run(query)
+
+
+def numbered_batches(target_path: str, refresh: int) -> Callable[[DataFrame, int], None]:
+    """A handler for ``refresh_with_batches`` that stores each batch with the
+    number of the refresh that completed it, in column ``refresh``.
+
+    A batch has a folder of its own, so one that was stopped part way is
+    replaced as a whole when the next refresh resumes it.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("refresh", F.lit(refresh)).write.mode("overwrite").parquet(
+            f"{target_path}/batch_id={batch_id}")
+    return store

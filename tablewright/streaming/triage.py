@@ -41,9 +41,14 @@ def triage_constraints() -> dict:
 
 def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema,
                           reviewers_path: str, reviewers_schema, base: str, backend_factory,
-                          reviews_glob: str | None = None, reviewers_glob: str | None = None
-                          ) -> DataFrame:
-    """One refresh of the streaming triage; returns the answers table."""
+                          reviews_glob: str | None = None, reviewers_glob: str | None = None,
+                          run: int | None = None) -> DataFrame:
+    """One refresh of the streaming triage; returns the answers table.
+
+    With ``run``, the number of this refresh, every answer keeps the number of
+    the one that joined it in column ``joined_run``; give it always or never.
+    """
+    columns = review_jobs.TRIAGE_COLUMNS + ([] if run is None else ["joined_run"])
     annotated_path = f"{base}/annotated"
     counts_path = f"{base}/constraint_counts"
 
@@ -88,7 +93,7 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
     def draft(batch: DataFrame, batch_id: int) -> None:
         out = review_jobs.draft_replies(batch, backend_factory,
                                         f"{base}/calls/draft/batch_id={batch_id}")
-        out.select(*review_jobs.TRIAGE_COLUMNS).write.mode("overwrite").parquet(
+        out.withColumn("joined_run", F.lit(run)).select(*columns).write.mode("overwrite").parquet(
             f"{base}/joined/batch_id={batch_id}")
 
     try:
@@ -99,7 +104,7 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
     finally:
         if chose_provider:
             spark.conf.unset(STATE_PROVIDER_KEY)
-    stored = spark.read.parquet(f"{base}/joined").select(*review_jobs.TRIAGE_COLUMNS)
+    stored = spark.read.parquet(f"{base}/joined").select(*columns)
     return write_table(stored, f"{base}/answers")
 
 
