@@ -40,13 +40,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows
     and ``max_bytes`` bytes.
 
-    One small job measures at most ``max_rows + 1`` rows (row count and
-    summed value sizes), so the check is cheap for the lookup tables it is
-    meant for and bounded for large ones. Select only the join's columns
-    before calling it.
+    One job counts the rows and sums the sizes of their values. Every task
+    returns a single row, so a large table costs one parallel pass over it.
+    Select only the join's columns before calling it.
     """
-    m = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"),
-                                   F.sum(_row_bytes(df)).alias("b")).first()
+    m = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
     small = m.n <= max_rows and (m.b or 0) <= max_bytes
     return F.broadcast(df) if small else df
 

@@ -71,9 +71,9 @@ def review_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     reviews = load(spark, data_dir, "product_reviews").select("review_id", "productid", "review")
     catalog = load(spark, data_dir, "product_catalog").select("productid", "description")
-    pairs = join_lookup(reviews, catalog, "productid", "left")
-    pairs = embed.hashed_text_vectors(pairs, "review", "_rv")
-    pairs = embed.hashed_text_vectors(pairs, "description", "_dv")
+    # a vector per product, not per review; stored, as the join measures it first
+    described = materialize(embed.hashed_text_vectors(catalog, "description", "_dv").select("productid", "_dv"))
+    pairs = join_lookup(embed.hashed_text_vectors(reviews, "review", "_rv"), described, "productid", "left")
     return pairs.select("review_id", "productid",
                         embed.cosine("_rv", "_dv").alias("similarity"))
 

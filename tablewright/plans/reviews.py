@@ -152,22 +152,29 @@ def batch_model_query(spark: SparkSession, data_dir: str, backend_factory) -> Da
 
 # ------------------------------------------------- offline text methods
 
-# Sentiment lexicon (English word, polarity): a small general-purpose list
-# used by the offline sentiment method; callers can pass their own table.
-SENTIMENT_LEXICON = [
-    ("good", 1), ("great", 1), ("excellent", 1), ("love", 1), ("loved", 1), ("perfect", 1),
-    ("happy", 1), ("nice", 1), ("best", 1), ("amazing", 1), ("recommend", 1), ("fast", 1),
-    ("bad", -1), ("terrible", -1), ("awful", -1), ("poor", -1), ("broken", -1), ("worst", -1),
-    ("hate", -1), ("slow", -1), ("refund", -1), ("disappointed", -1), ("defective", -1),
-    ("return", -1),
-]
+# Sentiment lexicon: common words of praise and complaint in English, German,
+# French and Spanish. Callers can pass their own words.
+PRAISE = """
+good great excellent love loved perfect happy nice best amazing recommend fast fresh tasty solid
+gut super toll ausgezeichnet perfekt zufrieden schnell frisch lecker empfehlenswert liebe
+bon bonne parfait parfaite excellente content contente rapide frais délicieux recommande adore
+bueno buena perfecto perfecta feliz rápido fresco delicioso recomiendo encanta
+""".split()
+COMPLAINTS = """
+bad terrible awful poor broken worst hate slow refund disappointed defective return damaged missing stale late
+schlecht schrecklich kaputt defekt langsam enttäuscht beschädigt fehlt rückerstattung verspätet
+mauvais mauvaise horrible cassé cassée lent déçu déçue endommagé manquant remboursement retard
+malo mala roto rota lento decepcionado decepcionada dañado falta reembolso tarde
+""".split()
+SENTIMENT_LEXICON = [(w, 1) for w in PRAISE] + [(w, -1) for w in COMPLAINTS]
 
 
 def sentiment_by_lexicon(text: str, lexicon: list[tuple[str, int]] = SENTIMENT_LEXICON):
     """(sentiment, score): positive, neutral or negative from the summed
     polarity of the text's words found in a small lexicon. The lexicon is a
     literal map inside the expression, so the score is computed row by row
-    on the JVM with no join; NULL text gives NULL."""
+    on the JVM with no join; NULL text gives NULL. Words are runs of letters,
+    so scripts that write words together need a lexicon of whole phrases."""
     m = F.create_map(*[x for w, p in lexicon for x in (F.lit(w), F.lit(p))])
     words = F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+")
     score = F.aggregate(words, F.lit(0), lambda acc, w: acc + F.coalesce(

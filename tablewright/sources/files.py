@@ -108,10 +108,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              infer: bool = False) -> DataFrame:
     """Reads CSV with a header: with a declared schema, with an inferred one,
-    or with every column as a string."""
+    or with every column as a string. An empty field is NULL, a quoted empty
+    one is empty text, as ``export_csv`` writes them."""
     reader = spark.read
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
+    # an empty field becomes this value and then NULL; quoted, it is empty text
+    reader = reader.option("nullValue", "\0").option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

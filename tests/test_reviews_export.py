@@ -33,3 +33,15 @@ def test_masking_cases(spark):
     again = spark.createDataFrame([(r.m,) for r in out], "review string").select(
         masked.alias("m2")).collect()
     assert [r.m2 for r in again] == [r.m for r in out]
+
+
+def test_csv_keeps_null_and_empty_text_apart(spark, tmp_path):
+    from tablewright.sources.files import export_csv, read_csv
+
+    rows = [(1, None, None), (2, "", 2.5), (3, " a \"b\",\nc", None), (None, "NULL", 0.0)]
+    df = spark.createDataFrame(rows, "id int, name string, value double")
+    export_csv(df, str(tmp_path / "csv"))
+    for options in ({"schema": df.schema}, {"infer": True}):
+        back = read_csv(spark, str(tmp_path / "csv"), **options)
+        assert back.dtypes == df.dtypes
+        assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))

@@ -8,10 +8,13 @@ from tablewright.retrieval import embed
 def test_sentiment_lexicon(spark):
     # Made-up review texts for the test.
     df = spark.createDataFrame([("Great product, love it",), ("terrible and broken",),
-                                ("Kreatkrond fiorlost",), (None,)], "review string")
+                                ("Kreatkrond fiorlost",), (None,),
+                                ("Sehr lecker, aber enttäuscht und kaputt",), ("Très bon",),
+                                ("Llegó roto",)], "review string")
     label, score = reviews.sentiment_by_lexicon("review")
     out = [(r.s, r.n) for r in df.select(label.alias("s"), score.alias("n")).collect()]
-    assert out == [("positive", 2), ("negative", -2), ("neutral", 0), (None, None)]
+    assert out == [("positive", 2), ("negative", -2), ("neutral", 0), (None, None),
+                   ("negative", -1), ("positive", 1), ("negative", -1)]
 
 
 def test_review_sentiment_rows(spark, sf_dir):
