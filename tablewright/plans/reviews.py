@@ -311,3 +311,21 @@ def review_dashboard(reviews: DataFrame, annotated: DataFrame) -> DataFrame:
         out = out.unionByName(widget_query(rows, widget).select(
             F.lit(widget.name).alias("widget"), label.alias("label"), "value"), allowMissingColumns=True)
     return out
+
+
+def product_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and the date of the latest one for every catalog product;
+    products without a review count 0, reviews of unknown products are left
+    out."""
+    counts = _reviews(spark, data_dir).groupBy("productid").agg(
+        F.count(F.lit(1)).alias("reviews"), F.max("review_date").alias("latest_review"))
+    products = load(spark, data_dir, "product_catalog").select("productid", "productname")
+    return counts.join(products, "productid", "right").select(
+        "productid", "productname", F.coalesce("reviews", F.lit(0)).alias("reviews"), "latest_review")
+
+
+PRODUCT_REVIEW_COUNTS_SQL = """
+SELECT c.productid, productname, count(r.productid) AS reviews, max(review_date) AS latest_review
+FROM product_reviews r RIGHT JOIN product_catalog c ON r.productid = c.productid
+GROUP BY c.productid, productname
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.udfs import register_sql_functions
 from tablewright.operators.relational import join_lookup
 from tablewright.session import configure, load
 
@@ -80,3 +81,44 @@ SELECT o_orderkey AS order_key, o_orderdate AS order_date, o_orderstatus AS orde
 FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
 JOIN part ON l_partkey = p_partkey LEFT JOIN nation ON c_nationkey = n_nationkey
 """
+
+
+def business_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and suppliers in one list for account reviews: ``kind``,
+    ``partner_key``, ``name``, ``nation`` (null if unknown) and ``balance``."""
+    configure(spark)
+    customers = load(spark, data_dir, "customer").select(
+        F.lit("customer").alias("kind"), F.col("c_custkey").alias("partner_key"), F.col("c_name").alias("name"),
+        F.col("c_nationkey").alias("n_nationkey"), F.col("c_acctbal").alias("balance"))
+    suppliers = load(spark, data_dir, "supplier").select(
+        F.lit("supplier"), "s_suppkey", "s_name", "s_nationkey", "s_acctbal")
+    nations = load(spark, data_dir, "nation").select("n_nationkey", F.col("n_name").alias("nation"))
+    # the two tables name their columns differently, so they are matched by position
+    return join_lookup(customers.union(suppliers), nations, "n_nationkey", "left").select(
+        "kind", "partner_key", "name", "nation", "balance")
+
+
+BUSINESS_PARTNERS_SQL = """
+SELECT kind, partner_key, name, n_name AS nation, balance
+FROM (SELECT 'customer' AS kind, c_custkey AS partner_key, c_name AS name, c_nationkey AS nation_key,
+             c_acctbal AS balance FROM customer
+      UNION ALL SELECT 'supplier', s_suppkey, s_name, s_nationkey, s_acctbal FROM supplier)
+LEFT JOIN nation ON nation_key = n_nationkey
+"""
+
+
+def orders_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of orders and their rounded total per amount band, with the
+    shared SQL function ``amount_band`` and a lower top band of its own."""
+    configure(spark)
+    register_sql_functions(spark)
+    return (load(spark, data_dir, "orders")
+            .groupBy(F.expr("amount_band(CAST(o_totalprice AS DOUBLE), high => 400000)").alias("band"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.round(F.sum("o_totalprice"), 2).cast("double").alias("total")))
+
+
+ORDERS_BY_AMOUNT_BAND_SQL = """
+SELECT CASE WHEN o_totalprice <= 250000 THEN 'Low' WHEN o_totalprice < 400000 THEN 'Middle' ELSE 'High' END AS band,
+       count(*) AS orders, CAST(round(sum(o_totalprice), 2) AS DOUBLE) AS total
+FROM orders GROUP BY band
+"""

@@ -13,11 +13,14 @@ from tablewright.evaluation.responses import judge_backend, judged_result
 from tablewright.ml.features import split_by_time
 from tablewright.operators.aggregates import interpolated_quantiles, positions_within, rank_quantiles
 from tablewright.operators.dashboard import Widget, widget_query
-from tablewright.plans import flights, retrieval, tpch
+from tablewright.plans import flights, retrieval, reviews, tpch
 from tablewright.retrieval.search import approx_search
 
 
 @pytest.mark.parametrize("job, sql", [(tpch.order_history_dataset, tpch.ORDER_HISTORY_DATASET_SQL),
+                                      (tpch.business_partners, tpch.BUSINESS_PARTNERS_SQL),
+                                      (tpch.orders_by_amount_band, tpch.ORDERS_BY_AMOUNT_BAND_SQL),
+                                      (reviews.product_review_counts, reviews.PRODUCT_REVIEW_COUNTS_SQL),
                                       (flights.flight_delay_training_split, flights.FLIGHT_DELAY_TRAINING_SPLIT_SQL)])
 def test_jobs_match_their_sql(spark, tiny_dir, odd_dir, job, sql):
     for folder in (tiny_dir, odd_dir):
