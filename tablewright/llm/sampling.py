@@ -32,13 +32,18 @@ def sample_per_class(rows: DataFrame, key: str, label: str, per_class: int) -> D
     return rows.where(chosen).limit(2 * per_class * len(counts))
 
 
+def one_label_each(labels: DataFrame, label: str) -> DataFrame:
+    """A row (``doc_id``, ``label``) per labelled document. Repeated label
+    rows of a document count once (the largest)."""
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+            .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
                     per_class: int) -> DataFrame:
     """Texts and labels (``text``, ``label``) of a bounded sample of labelled
-    documents. Repeated label rows of a document count once (the largest)."""
-    one = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-           .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
-    chosen = sample_per_class(one, "doc_id", "label", per_class)
+    documents."""
+    chosen = sample_per_class(one_label_each(labels, label), "doc_id", "label", per_class)
     # at most 2 * per_class rows per class: a proven size for the broadcast
     return (documents.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.quality import held_out
-from tablewright.llm.sampling import fit_in_task, labelled_sample, text_blocks
+from tablewright.llm.sampling import fit_in_task, labelled_sample, one_label_each, text_blocks
 from tablewright.session import configure, load
 
 #: Labelled texts per class that the model is fitted on.
@@ -98,14 +98,20 @@ class SparseWeights:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit_weights(rows: pd.DataFrame, epochs: int = EPOCHS) -> SparseWeights:
+def fit_weights(rows: pd.DataFrame, epochs: int = EPOCHS,
+                toxic_share: float | None = None) -> SparseWeights:
     """FTRL-proximal logistic regression over rows with ``text`` and
-    ``label``. Without labels of both classes every score is the share of
-    toxic rows."""
+    ``label``, for texts of which ``toxic_share`` are toxic (by default as
+    many as in ``rows``). Without labels of both classes every score is the
+    share of toxic rows."""
     labels = rows["label"].to_numpy(dtype=float) if len(rows) else np.zeros(0)
     share = float(np.clip(labels.mean() if len(labels) else 0.0, 0.001, 0.999))
     if len(set(labels)) < 2:
         return SparseWeights(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
+    # a class that the sample holds too much of counts less, so scores fit the share
+    mix = labels.mean()
+    toxic_share = mix if toxic_share is None else toxic_share
+    weight = np.where(labels == 1, toxic_share / mix, (1 - toxic_share) / (1 - mix))
     examples = []
     for texts in text_blocks(rows["text"]):
         features, text = once_per_text(*text_features(texts))
@@ -122,7 +128,7 @@ def fit_weights(rows: pd.DataFrame, epochs: int = EPOCHS) -> SparseWeights:
         for i in order.permutation(len(examples)):
             at = np.append(examples[i], FEATURES)
             w = weights(at)
-            g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i]
+            g = weight[i] * (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[i])
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / ALPHA * w
             n[at] += g * g
     used = np.flatnonzero(np.abs(z[:FEATURES]) > L1)
@@ -132,9 +138,11 @@ def fit_weights(rows: pd.DataFrame, epochs: int = EPOCHS) -> SparseWeights:
 def fit_toxicity(documents: DataFrame, labels: DataFrame,
                  per_class: int = SAMPLE_PER_CLASS) -> SparseWeights:
     """Fits the model on at most about ``per_class`` labelled documents of
-    each class. ``labels`` holds ``doc_id`` and ``toxic`` (1 or 0)."""
+    each class, for the share of toxic ones among all labels. ``labels`` holds
+    ``doc_id`` and ``toxic`` (1 or 0)."""
     rows = labelled_sample(documents, labels, "toxic", per_class)
-    return pickle.loads(fit_in_task(rows, lambda sample: pickle.dumps(fit_weights(sample))))
+    share = one_label_each(labels, "toxic").agg(F.avg("label")).first()[0]
+    return pickle.loads(fit_in_task(rows, lambda sample: pickle.dumps(fit_weights(sample, toxic_share=share))))
 
 
 def score_toxicity(documents: DataFrame, weights: SparseWeights, text: str = "text") -> Column:

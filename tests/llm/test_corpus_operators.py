@@ -127,6 +127,13 @@ def test_encoders_agree():
         assert encode(text) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_toxicity_keeps_the_mix_of_all_labels(spark):
+    # made up for the test: one text in eleven is labelled toxic, and nothing tells which
+    docs = spark.range(2200).selectExpr("id doc_id", "'so it goes' text", "int(id % 11 = 0) toxic")
+    weights = toxicity.fit_toxicity(docs, docs, per_class=200)
+    assert weights.score(["so it goes", ""]).max() < toxicity.TOXIC_FROM
+
+
 def test_names_are_split_into_likely_words():
     assert urls.split_words("cheapflights", {"cheap": 50, "flights": 40, "flight": 60, "s": 1}, 1000) == ["cheap", "flights"]
 
