@@ -2,7 +2,7 @@
 
 Every language has a Bloom filter of the letter n-grams that are typical of
 it. The filters are stored side by side: slot *p* holds one bit per language,
-so three lookups return all languages that contain an n-gram at once. The
+so three lookups return all of 64 languages that contain an n-gram at once. The
 votes of a text's n-grams are counted per language, the votes expected from
 false positives are taken off, and the language with most votes wins.
 """
@@ -73,42 +73,44 @@ def _slots(hashes: np.ndarray) -> Iterator[np.ndarray]:
 
 
 class LanguageFilters:
-    """Bit-sliced filters of at most 64 languages."""
+    """Bit-sliced filters, in one array of slots for each 64 languages."""
 
     def __init__(self, languages: list[str], hashes: np.ndarray, language: np.ndarray):
         """``hashes`` are n-grams, ``language`` the index of the language
         that each is typical of."""
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages")
         self.languages = languages
         width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64)
-                     if len(languages) <= np.dtype(t).itemsize * 8)
-        self.masks = np.zeros(SLOTS, width)
+                     if min(64, len(languages)) <= np.dtype(t).itemsize * 8)
+        self.masks = [np.zeros(SLOTS, width) for _ in range(0, len(languages), 64)]
         for i in range(len(languages)):
             for slot in _slots(hashes[language == i]):
-                self.masks[slot] |= width(1 << i)
-        fill = [float(np.mean((self.masks >> width(i)) & width(1))) for i in range(len(languages))]
+                self.masks[i // 64][slot] |= width(1 << i % 64)
+        fill = [float(np.mean((self.masks[i // 64] >> width(i % 64)) & width(1))) for i in range(len(languages))]
         self.false_rate = np.asarray(fill) ** LOOKUPS
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """Per n-gram, a bit for every language whose filter contains it."""
-        found = np.full(len(hashes), np.iinfo(self.masks.dtype).max, self.masks.dtype)
-        for slot in _slots(hashes):
-            found &= self.masks[slot]
-        return found
+    def lookup(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each 64 languages in turn: per n-gram, a bit for every language
+        whose filter contains it."""
+        for masks in self.masks:
+            found = np.full(len(hashes), np.iinfo(masks.dtype).max, masks.dtype)
+            for slot in _slots(hashes):
+                found &= masks[slot]
+            yield found
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text: the winner's share of all votes,
         times the share of n-grams that any language knows."""
         hashes, text = letter_ngrams(texts)
-        found, n = self.lookup(hashes), len(texts)
+        n, any_language = len(texts), np.zeros(len(hashes), bool)
         total = np.bincount(text, minlength=n).astype(float)
         votes = np.zeros((n, len(self.languages)))
-        for i, rate in enumerate(self.false_rate):
-            bit = (found >> found.dtype.type(i)) & found.dtype.type(1)
-            counted = np.bincount(text, weights=bit, minlength=n)
-            votes[:, i] = np.maximum(0, (counted - rate * total) / (1 - min(rate, 0.99)))
-        known = np.bincount(text, weights=found != 0, minlength=n) / np.maximum(1, total)
+        for first, found in zip(range(0, len(self.languages), 64), self.lookup(hashes)):
+            any_language |= found != 0
+            for i, rate in enumerate(self.false_rate[first:first + 64]):
+                bit = (found >> found.dtype.type(i)) & found.dtype.type(1)
+                counted = np.bincount(text, weights=bit, minlength=n)
+                votes[:, first + i] = np.maximum(0, (counted - rate * total) / (1 - min(rate, 0.99)))
+        known = np.bincount(text, weights=any_language, minlength=n) / np.maximum(1, total)
         if not self.languages:
             return [UNDETERMINED] * n, np.zeros(n)
         best = votes.argmax(axis=1)
@@ -146,7 +148,7 @@ def fit_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
 def predict_language(documents: DataFrame, filters: LanguageFilters, text: str = "text") -> Column:
     """A struct with the ``language`` and the ``score`` (0 to 1) of a text. A
     text that is missing or has no letter is ``und`` with score 0."""
-    model = documents.sparkSession.sparkContext.broadcast(filters)  # SLOTS times 1 to 8 bytes
+    model = documents.sparkSession.sparkContext.broadcast(filters)  # SLOTS times 1 to 8 bytes for each 64 languages
 
     @F.pandas_udf("language string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -127,6 +127,13 @@ def test_encoders_agree():
         assert encode(text) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_more_than_64_languages():
+    words = [f"{a}{b}" * 4 for a in "abcdefghi" for b in "jklmnopqr"]  # made up for the test
+    hashes, word = language.letter_ngrams(words)
+    filters = language.LanguageFilters(words, hashes, word)
+    assert len(words) == 81 and filters.predict(words)[0] == words
+
+
 def test_toxicity_keeps_the_mix_of_all_labels(spark):
     # made up for the test: one text in eleven is labelled toxic, and nothing tells which
     docs = spark.range(2200).selectExpr("id doc_id", "'so it goes' text", "int(id % 11 = 0) toxic")
