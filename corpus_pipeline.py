@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tablewright.llm import benchmarks, language, packing, quality, simhash
 from tablewright.session import configure, load, scratch_path, write_table
 
-#: A text whose letter n-grams no known language explains scores below this.
-LEAST_LANGUAGE_SCORE = 0.2
+#: Share of a text's letter n-grams that known languages explain, at least. It
+#: does not fall when related languages share the n-grams, as the score does.
+LEAST_KNOWN_SHARE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     found = language.predict_language(docs, language.fit_languages(docs))
     return (docs.withColumn("_found", found)
             .where((F.col("_found.language") != language.UNDETERMINED)
-                   & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns))
+                   & (F.col("_found.known") >= LEAST_KNOWN_SHARE)).select(docs.columns))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -97,9 +97,11 @@ class LanguageFilters:
                 found &= masks[slot]
             yield found
 
-    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Language and score of each text: the winner's share of all votes,
-        times the share of n-grams that any language knows."""
+    def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score and known share of each text. The known share is
+        that of the n-grams that any language knows, without those expected
+        from false positives; the score is the winner's share of all votes,
+        times the known share."""
         hashes, text = letter_ngrams(texts)
         n, any_language = len(texts), np.zeros(len(hashes), bool)
         total = np.bincount(text, minlength=n).astype(float)
@@ -110,14 +112,16 @@ class LanguageFilters:
                 bit = (found >> found.dtype.type(i)) & found.dtype.type(1)
                 counted = np.bincount(text, weights=bit, minlength=n)
                 votes[:, first + i] = np.maximum(0, (counted - rate * total) / (1 - min(rate, 0.99)))
-        known = np.bincount(text, weights=any_language, minlength=n) / np.maximum(1, total)
         if not self.languages:
-            return [UNDETERMINED] * n, np.zeros(n)
+            return [UNDETERMINED] * n, np.zeros(n), np.zeros(n)
+        chance = min(1 - np.prod(1 - self.false_rate), 0.99)
+        known = np.bincount(text, weights=any_language, minlength=n) / np.maximum(1, total)
+        known = np.maximum(0, (known - chance) / (1 - chance))
         best = votes.argmax(axis=1)
         score = votes.max(axis=1) / np.maximum(1e-9, votes.sum(axis=1)) * known
         written = [any(map(str.isalpha, t)) for t in texts]
         names = [self.languages[b] if w else UNDETERMINED for b, w in zip(best, written)]
-        return names, np.where(written, np.clip(score, 0, 1), 0.0)
+        return names, np.where(written, np.clip(score, 0, 1), 0.0), np.where(written, known, 0.0)
 
 
 def fit_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageFilters:
@@ -146,20 +150,22 @@ def fit_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
 
 
 def predict_language(documents: DataFrame, filters: LanguageFilters, text: str = "text") -> Column:
-    """A struct with the ``language`` and the ``score`` (0 to 1) of a text. A
-    text that is missing or has no letter is ``und`` with score 0."""
+    """A struct with the ``language`` of a text, its ``score`` and the share
+    of its n-grams that any language knows (``known``), both 0 to 1. A text
+    that is missing or has no letter is ``und`` with 0 for both."""
     model = documents.sparkSession.sparkContext.broadcast(filters)  # SLOTS times 1 to 8 bytes for each 64 languages
 
-    @F.pandas_udf("language string, score double")
+    @F.pandas_udf("language string, score double, known double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for column in batches:
-            names, scores = [], []
+            names, scores, shares = [], [np.zeros(0)], [np.zeros(0)]
             for texts in text_blocks(column):
-                n, s = model.value.predict(texts)
+                n, s, k = model.value.predict(texts)
                 names += n
                 scores.append(s)
+                shares.append(k)
             yield pd.DataFrame({"language": pd.Series(names, dtype=object),
-                                "score": np.concatenate(scores) if scores else np.zeros(0)})
+                                "score": np.concatenate(scores), "known": np.concatenate(shares)})
 
     return predict(F.coalesce(F.col(text), F.lit("")))
 

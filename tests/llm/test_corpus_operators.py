@@ -134,6 +134,12 @@ def test_more_than_64_languages():
     assert len(words) == 81 and filters.predict(words)[0] == words
 
 
+def test_related_languages_do_not_drop_texts(spark):
+    # made up for the test: six variants of one language
+    docs = spark.range(30).selectExpr("id doc_id", "'the cat sat on the mat' text", "concat('en-', id % 6) lang")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 30
+
+
 def test_toxicity_keeps_the_mix_of_all_labels(spark):
     # made up for the test: one text in eleven is labelled toxic, and nothing tells which
     docs = spark.range(2200).selectExpr("id doc_id", "'so it goes' text", "int(id % 11 = 0) toxic")
