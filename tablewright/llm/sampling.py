@@ -42,11 +42,13 @@ def one_label_each(labels: DataFrame, label: str) -> DataFrame:
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
                     per_class: int) -> DataFrame:
     """Texts and labels (``text``, ``label``) of a bounded sample of labelled
-    documents."""
+    documents. Of documents that share a ``doc_id`` the smallest text is taken,
+    so a repeated one adds no rows."""
     chosen = sample_per_class(one_label_each(labels, label), "doc_id", "label", per_class)
     # at most 2 * per_class rows per class: a proven size for the broadcast
     return (documents.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text"))
             .select(F.coalesce("text", F.lit("")).alias("text"), "label"))
 
 

@@ -11,6 +11,7 @@ import corpus_pipeline
 from tablewright.llm import (benchmarks, fingerprints, language, packing, quality, sharding, simhash,
                              toxicity, urls, warc)
 from tablewright.llm.components import connected_components
+from tablewright.llm.sampling import labelled_sample
 
 # made up for the tests
 DOCS = [(1, "the cat sat on the mat and looked at the moon all night", "en", 0),
@@ -140,6 +141,12 @@ def test_related_languages_do_not_drop_texts(spark):
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 30
 
 
+def test_repeated_documents_are_sampled_once(spark):
+    docs = spark.range(100).selectExpr("id % 2 doc_id", "string(id + 100) text", "1 quality")
+    rows = labelled_sample(docs, docs, "quality", 10).collect()
+    assert sorted(rows) == [("100", 1), ("101", 1)]
+
+
 def test_toxicity_keeps_the_mix_of_all_labels(spark):
     # made up for the test: one text in eleven is labelled toxic, and nothing tells which
     docs = spark.range(2200).selectExpr("id doc_id", "'so it goes' text", "int(id % 11 = 0) toxic")
