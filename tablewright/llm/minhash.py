@@ -3,14 +3,14 @@
 Each text is a set of shingles. Universal hash functions give every set one
 minimum each; two sets agree on a minimum as often as their similarity says.
 The minima are cut into bands, and texts that agree on a whole band meet in a
-bucket. In every bucket a few members are compared with all others: first by
-their signatures (a byte of each minimum), then by their full sets. Links merge
-documents into groups by alternating large-star and small-star steps.
-
-A bucket is done when all its members are in one group or have been compared.
-So a large group of near copies costs a comparison or two per text, while texts
-that stay apart are all compared with each other. Texts with equal sets are one
-from the start.
+bucket. Pairs are checked by their signatures (a byte of each minimum), then by
+their full sets. Links merge documents into groups by alternating large-star
+and small-star steps.
+
+First every text is compared with the first one of each of its buckets, which
+unites most near copies at little cost. Texts that then share a bucket but no
+group are brought together and compared inside a task, large clusters of them in
+blocks, so pairs are never listed. Texts with equal sets are one from the start.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ MIN_PERCENT = 80
 #: a million.
 BANDS = 32
 BAND_MINIMA = 5
+#: Shingles of the texts that a task compares with each other, about; each text
+#: counts for some more.
+BLOCK_SHINGLES = 1 << 20
+SHINGLES_PER_TEXT = 200
 #: Bytes of text that are hashed together.
 BLOCK_BYTES = 1 << 19
 
@@ -147,52 +151,81 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(axis=1))
 
 
+def _least_agreement(min_percent: int) -> float:
+    """Share of equal minima below which two texts are not compared further:
+    five standard deviations under the limit."""
+    share = min_percent / 100
+    return share - 5 * math.sqrt(share * (1 - share) / (BANDS * BAND_MINIMA))
+
+
 def _links(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of ``pairs`` (``a`` and ``b``) whose sets are similar enough."""
-    share, n = min_percent / 100, BANDS * BAND_MINIMA
-    least = share - 5 * math.sqrt(share * (1 - share) / n)  # five standard deviations below the limit
-
     def both(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for side in ("a", "b"):
             rows = rows.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
         return rows
 
-    close = both(pairs, signatures, "signature").where(_agreement("signature_a", "signature_b") >= least)
+    close = both(pairs, signatures, "signature").where(_agreement("signature_a", "signature_b") >= _least_agreement(min_percent))
     common = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
     union = F.size("shingles_a") + F.size("shingles_b") - common
     return both(close.select("a", "b"), sets, "shingles").where(100 * common >= min_percent * union).select("a", "b")
 
 
+def _compare_all(nodes: pa.Table, min_percent: int) -> pa.Table:
+    """Links among the texts of one part of a cluster, as few as connect what is
+    similar. ``root`` tells which texts are in one group already."""
+    shingles, root = nodes.column("shingles").combine_chunks(), nodes.column("root").to_numpy().copy()
+    node = nodes.column("node").to_numpy()
+    offsets = shingles.offsets.to_numpy()
+    items = np.unique(shingles.values.to_numpy()[offsets[0]:offsets[-1]], return_inverse=True)[1]
+    offsets, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
+    signatures = np.frombuffer(b"".join(nodes.column("signature").to_pylist()), np.uint8).reshape(len(node), -1)
+    own, links = np.zeros(items.max(initial=0) + 1, np.int32), []
+    for i in range(len(node)):
+        if (root == root[i]).all():
+            continue
+        close = (signatures == signatures[i]).mean(axis=1) >= _least_agreement(min_percent)
+        if not (close & (root != root[i])).any():
+            continue
+        mine = items[offsets[i]:offsets[i] + sizes[i]]
+        own[mine] = 1
+        common = np.add.reduceat(own[items], offsets)
+        own[mine] = 0
+        alike = close & (100 * common.astype(np.int64) >= min_percent * (sizes[i] + sizes - common))
+        for other in np.flatnonzero(alike).tolist():
+            if root[other] != root[i]:
+                links.append((node[i], node[other]))
+                root[root == root[other]] = root[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def _compare_buckets(members: DataFrame, signatures: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The group (``root``, its smallest node) of every linked ``node``.
-
-    ``members`` has a row per bucket and node. Each round takes up to twice as
-    many members out of every bucket as the one before and compares them with
-    the rest of the bucket, as far as both are not in one group yet.
-    """
-    # first one comparison per node, which already unites most near copies
+    ``members`` has a row per bucket and node."""
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    pairs = (members.join(leaders, "bucket").groupBy("node").agg(F.min("leader").alias("a"))
-             .where("a <> node").select("a", F.col("node").alias("b")))
+    led = materialize(members.join(leaders, "bucket"))
+    pairs = led.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_links(pairs, signatures, sets, min_percent))
-    taken = 1
-    while True:
-        groups = connected_components(links)
-        placed = (members.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root")))
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        members = materialize(placed.join(mixed.select("bucket"), "bucket"))
-        if members.isEmpty():
-            return groups
-        slot = F.pmod(F.xxhash64("node", F.lit(taken)), F.lit(taken))
-        chosen = materialize(members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "root")).alias("c"))
-                             .select("bucket", F.col("c.node").alias("a"), F.col("c.root").alias("of")))
-        pairs = (members.join(chosen, "bucket").where("root <> of")
-                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-        found = _links(pairs, signatures, sets, min_percent)
-        links = materialize(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
-        members = members.select("bucket", "node").join(
-            chosen.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti")
-        taken *= 2
+    groups = connected_components(links)
+
+    # what shares a bucket but no group may still be similar: such buckets are
+    # joined to clusters, and each text goes to its cluster once
+    placed = materialize(led.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    open_nodes = materialize(placed.join(mixed.select("bucket"), "bucket").select("node", "leader", "root").distinct())
+    clusters = connected_components(open_nodes.select(F.col("leader").alias("a"), F.col("node").alias("b")))
+    texts = (open_nodes.select("node", "root").distinct().join(clusters.withColumnRenamed("root", "cluster"), "node", "left")
+             .withColumn("cluster", F.coalesce("cluster", "node")).join(sets, "node"))
+    # a large cluster is cut into blocks, and every pair of blocks is a part
+    blocks = texts.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles") + SHINGLES_PER_TEXT) / BLOCK_SHINGLES).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    parts = (texts.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .select("*", other.alias("other")).join(signatures.select("node", "signature"), "node")
+             .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "node", "root", "shingles", "signature"))
+    found = parts.groupBy("cluster", "low", "high").applyInArrow(
+        lambda nodes: _compare_all(nodes, min_percent), "a long, b long")
+    return connected_components(links.unionByName(materialize(found)))
 
 
 def minhash_groups(documents: DataFrame, key: str = "doc_id", text: str = "text",
