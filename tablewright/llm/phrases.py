@@ -206,16 +206,16 @@ def _frequent_phrases(texts: DataFrame, counter: PhraseCounter, min_count: int)
     size = 3 if counter.pairs else 2
 
     @F.arrow_udf("array<long>")
-    def hashes(codes: pa.Array) -> pa.Array:
-        codes, known = codes.to_numpy(zero_copy_only=False), shared.value.words.hashes
-        parts = [known[codes >> NUMBER_BITS * (size - 1 - i) & (1 << NUMBER_BITS) - 1] for i in range(size)]
-        return pa.FixedSizeListArray.from_arrays(pa.array(np.stack(parts, 1).ravel()), size).cast(pa.list_(pa.int64()))
-
-    numbered = counted.where("b IS NULL").select(hashes("a").alias("hashes"), "n", F.col("a").alias("code"))
-    others = counted.where("b IS NOT NULL").select(
-        F.slice(F.array("a", "b", "c"), 1, size).alias("hashes"), "n", F.lit(None).cast("long").alias("code"))
-    return materialize(numbered.unionByName(others).select(
-        *(F.get("hashes", F.lit(i)).alias("abc"[i]) for i in range(size)), "n", "code"))
+    def hashes(a: pa.Array, b: pa.Array, c: pa.Array) -> pa.Array:
+        rows = np.stack([x.fill_null(0).to_numpy() for x in (a, b, c)], 1)[:, :size]
+        coded, known = b.is_null().to_numpy(zero_copy_only=False), shared.value.words.hashes
+        codes = rows[coded, 0]
+        for i in range(size):
+            rows[coded, i] = known[codes >> NUMBER_BITS * (size - 1 - i) & (1 << NUMBER_BITS) - 1]
+        return pa.ListArray.from_arrays(np.arange(0, size * len(rows) + 1, size, dtype=np.int32), rows.ravel())
+
+    return materialize(counted.select(hashes("a", "b", "c").alias("hashes"), "n", F.when(F.col("b").isNull(), F.col("a")).alias("code"))
+                       .select(*(F.get("hashes", F.lit(i)).alias("abc"[i]) for i in range(size)), "n", "code"))
 
 
 def _top_hashes(rows: DataFrame, column: str, most: int) -> np.ndarray:
