@@ -206,21 +206,24 @@ def _compare_buckets(members: DataFrame, signatures: DataFrame, sets: DataFrame,
     led = materialize(members.join(leaders, "bucket"))
     pairs = led.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_links(pairs, signatures, sets, min_percent))
-    groups = connected_components(links)
 
-    # what shares a bucket but no group may still be similar: such buckets are
-    # joined to clusters, and each text goes to its cluster once
-    placed = materialize(led.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    # texts with the same first link are in one group; what shares a bucket but
+    # not that may still be similar: such buckets are joined to clusters, and
+    # each text goes to its cluster once
+    known = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
+    placed = materialize(led.join(known, "node", "left").withColumn("root", F.coalesce("root", "node")))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     open_nodes = materialize(placed.join(mixed.select("bucket"), "bucket").select("node", "leader", "root").distinct())
     clusters = connected_components(open_nodes.select(F.col("leader").alias("a"), F.col("node").alias("b")))
-    texts = (open_nodes.select("node", "root").distinct().join(clusters.withColumnRenamed("root", "cluster"), "node", "left")
-             .withColumn("cluster", F.coalesce("cluster", "node")).join(sets, "node"))
+    texts = materialize(open_nodes.select("node", "root").distinct()
+                        .join(clusters.withColumnRenamed("root", "cluster"), "node", "left")
+                        .withColumn("cluster", F.coalesce("cluster", "node")).join(signatures, "node").join(sets, "node")
+                        .select("cluster", "node", "root", "signature", "shingles"))
     # a large cluster is cut into blocks, and every pair of blocks is a part
     blocks = texts.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles") + SHINGLES_PER_TEXT) / BLOCK_SHINGLES).alias("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     parts = (texts.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-             .select("*", other.alias("other")).join(signatures.select("node", "signature"), "node")
+             .select("*", other.alias("other"))
              .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                      "node", "root", "shingles", "signature"))
     found = parts.groupBy("cluster", "low", "high").applyInArrow(
@@ -244,35 +247,34 @@ def minhash_groups(documents: DataFrame, key: str = "doc_id", text: str = "text"
                                         F.monotonically_increasing_id().alias("row"),
                                         _sketch(content, words_per_shingle).alias("s"))
                        .select("key", "text_hash", "row", "s.*"))
-    # equal sets are one node, named by one of its rows
     alike = ["set_a", "set_b"]
-    nodes = rows.where("n > 0").groupBy(alike).agg(
-        F.min("row").alias("node"), F.min("key").alias("least"), F.count(F.lit(1)).alias("n_rows"))
-
-    banded = rows.select(*alike, F.explode("bands").alias("band"))
+    banded = rows.select(*alike, "row", F.explode("bands").alias("band"))
     buckets = (banded.groupBy("band").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"),
                                           F.bit_xor(F.xxhash64(*alike)).alias("mix"), F.count(F.lit(1)).alias("size"))
                .where("low <> high")
                # buckets with the same members are one
                .groupBy("low", "high", "mix", "size").agg(F.min("band").alias("band")))
-    buckets = broadcast_if_small(materialize(buckets.select("band")))
-    met = materialize(banded.join(buckets, "band").distinct())
-    inside = materialize(nodes.join(broadcast_if_small(met.select(alike).distinct()), alike).select(*alike, "node"))
-    members = materialize(met.join(inside, alike).select(F.col("band").alias("bucket"), "node"))
-    signatures = materialize(rows.join(broadcast_if_small(inside.select(F.col("node").alias("row"))), "row")
-                             .select(F.col("row").alias("node"), "signature", "text_hash"))
+    # equal sets are one node, named by the first of their rows
+    members = materialize(banded.join(broadcast_if_small(materialize(buckets.select("band"))), "band")
+                          .groupBy(F.col("band").alias("bucket"), *alike).agg(F.min("row").alias("node"))
+                          .select("bucket", "node"))
+    met = broadcast_if_small(materialize(members.select(F.col("node").alias("row")).distinct()))
+    found = materialize(rows.join(met, "row").select(F.col("row").alias("node"), "signature", "text_hash"))
     # the full sets of those that met another text, made from the texts again
-    wanted = broadcast_if_small(signatures.select("node", "text_hash"))
+    wanted = broadcast_if_small(found.select("node", "text_hash"))
     sets = materialize(documents.select(content.alias("_text")).withColumn("text_hash", F.xxhash64("_text"))
                        .join(wanted, "text_hash").groupBy("node").agg(F.min("_text").alias("_text"))
                        .select("node", _shingles(F.col("_text"), words_per_shingle).alias("shingles")))
 
-    groups = _compare_buckets(members, signatures, sets, min_percent)
-    placed = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = placed.groupBy("root").agg(F.min("least").alias("component_id"), F.sum("n_rows").alias("n_rows"))
+    groups = _compare_buckets(members, found.select("node", "signature"), sets, min_percent)
+    groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+    nodes = rows.where("n > 0").groupBy(alike).agg(
+        F.min("row").alias("node"), F.min("key").alias("least"), F.count(F.lit(1)).alias("n_rows"))
     # most documents are alone and need no name
-    names = placed.drop("n_rows").join(named.where("n_rows > 1"), "root").select(*alike, "component_id", F.lit(True).alias("named"))
-    names = broadcast_if_small(materialize(names))
+    shared = materialize(nodes.join(groups, "node", "left").where("root IS NOT NULL OR n_rows > 1")
+                         .select(*alike, "least", F.coalesce("root", "node").alias("root")))
+    names = shared.groupBy("root").agg(F.min("least").alias("component_id"))
+    names = broadcast_if_small(materialize(shared.join(names, "root").select(*alike, "component_id", F.lit(True).alias("named"))))
     component = F.when(F.col("named") & (F.col("n") > 0), F.col("component_id")).otherwise(F.col("key"))
     return (rows.join(names, alike, "left").withColumn("component_id", component)
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id",
