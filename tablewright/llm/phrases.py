@@ -43,8 +43,10 @@ NUMBERED_WORDS = 1 << NUMBER_BITS
 #: corner. A corner tile with fewer pairs than a tenth of its cells is sparse.
 TILE = 1 << 10
 CORNER_TILES = 8
-#: Bits of a filter of frequent words or pairs (32 MB).
-FILTER_BITS = 1 << 28
+#: Bits of a filter of frequent words or pairs (16 MB).
+FILTER_BITS = 1 << 27
+#: Bytes up to which tables of counts are broadcast.
+LOOKUP_BYTES = 4 << 20
 #: Bytes of text whose phrases are counted together.
 BLOCK_BYTES = 8 << 20
 
@@ -264,8 +266,8 @@ def mine_phrases(documents: DataFrame, text: str = "text", lang: str = "lang", m
         numbering, others, top_pairs, BitFilter(pairs.select(pair_hash("a", "b").alias("hash")))), min_count)
 
     # every count that a cut can need, by the hashes of the part's words
-    single = broadcast_if_small(words.select("hash", F.col("n").alias("n_word")))
-    double = broadcast_if_small(pairs.select(F.col("a").alias("p"), F.col("b").alias("q"), F.col("n").alias("n_pair")))
+    single = broadcast_if_small(words.select("hash", F.col("n").alias("n_word")), max_bytes=LOOKUP_BYTES)
+    double = broadcast_if_small(pairs.select(F.col("a").alias("p"), F.col("b").alias("q"), F.col("n").alias("n_pair")), max_bytes=LOOKUP_BYTES)
 
     def word_count(rows: DataFrame, column: str, name: str) -> DataFrame:
         return rows.join(single.select(F.col("hash").alias(column), F.col("n_word").alias(name)), column)
@@ -292,7 +294,7 @@ def mine_phrases(documents: DataFrame, text: str = "text", lang: str = "lang", m
     three = three.select(F.array("a", "b", "c").alias("hashes"), "n",
                          F.when(first["score"] <= second["score"], first).otherwise(second).alias("cut"))
 
-    named = broadcast_if_small(words.select("hash", "lang", F.col("word").cast("string").alias("word")))
+    named = broadcast_if_small(words.select("hash", "lang", F.col("word").cast("string").alias("word")), max_bytes=LOOKUP_BYTES)
     scored = two.unionByName(three).join(named.select(F.col("hash").alias("h0"), "lang", F.col("word").alias("w0")),
                                          F.get("hashes", F.lit(0)) == F.col("h0"))
     by_score = [F.col("cut.score").desc(), F.col("n").desc()]
