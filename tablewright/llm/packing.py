@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -31,6 +32,8 @@ BATCH_TOKENS = 1 << 18
 # how byte-level vocabularies cut a text before they merge bytes
 _BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                      r"|\s+(?!\S)|\s+")
+# white space that runs on for longer overflows tiktoken's stack
+_LONG_SPACE = re.compile(r"\s{50000}")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -47,9 +50,20 @@ def token_encoder(vocabulary: str) -> Callable[[str], list[int]]:
 
     Strings of special tokens are ordinary text. Plain byte-level BPE
     vocabularies, whose ids follow the order of their merges, are run by
-    ``tiktoken``, which gives the same ids several times faster; all others
-    by ``tokenizers``.
+    ``tiktoken``, which gives the same ids several times faster; all others, and
+    texts with very long runs of white space, by ``tokenizers``.
     """
+    @functools.cache
+    def tokenizer():
+        from tokenizers import Tokenizer
+
+        made = Tokenizer.from_str(vocabulary)
+        made.encode_special_tokens = True
+        return made
+
+    def encode(text: str) -> list[int]:
+        return tokenizer().encode(text, add_special_tokens=False).ids
+
     spec = json.loads(vocabulary)
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
     merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model.get("merges", [])]
@@ -62,13 +76,10 @@ def token_encoder(vocabulary: str) -> Callable[[str], list[int]]:
         letters = _byte_letters()
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in model["vocab"].items()
                  if token not in special}
-        return tiktoken.Encoding("vocabulary", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks,
+        fast = tiktoken.Encoding("vocabulary", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks,
                                  special_tokens={}).encode_ordinary
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        return lambda text: encode(text) if len(text) >= 50_000 and _LONG_SPACE.search(text) else fast(text)
+    return encode
 
 
 class LevelPacker:

@@ -128,6 +128,19 @@ def test_encoders_agree():
         assert encode(text) == other.encode(text, add_special_tokens=False).ids
 
 
+def test_long_runs_of_white_space(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    other = Tokenizer.from_file(path)
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_000_000, " \t" * 40_000 + "c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.pack_documents(docs, path).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(bytes(r.ids) for r in rows if r.doc_id == i), "<u4")
+        assert ids.tolist() == other.encode(text, add_special_tokens=False).ids + [packing.END_OF_DOCUMENT]
+
+
 def test_more_than_64_languages():
     words = [f"{a}{b}" * 4 for a in "abcdefghi" for b in "jklmnopqr"]  # made up for the test
     hashes, word = language.letter_ngrams(words)
