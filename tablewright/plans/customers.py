@@ -8,13 +8,14 @@ sets between snapshots, and restores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import email_domain, epoch_to_text
 from tablewright.operators import aggregates as agg
 from tablewright.operators import changes
 from tablewright.operators.relational import join_lookup, scalar
+from tablewright.operators.running import refresh_counts
 from tablewright.session import configure, load, scratch_path, write_table
 from tablewright.sources.loads import load_new_files, read_loaded
 from tablewright.streaming.ingest import table_source
@@ -119,6 +120,57 @@ FROM ranked WHERE rn = 1 AND prio <> 3
 """
 
 
+#: What a customer record holds beside its key and times.
+CUSTOMER_VALUES = ["name", "email", "address", "city", "state", "zip_code", "loyalty_tier"]
+
+
+def change_records(feed: DataFrame) -> DataFrame:
+    """The feed's valid changes as ``customer_id`` and a ``record`` that orders
+    them: by time, then deletions before updates before new customers, then by
+    file and values. Records with another operation are left out."""
+    operation = F.upper(F.trim("operation"))
+    rank = F.when(operation == "DELETE", 3).when(operation == "UPDATE", 2).when(operation == "NEW", 1)
+    return (feed.withColumn("rank", rank).where("rank IS NOT NULL")
+            .select("customer_id", F.struct("timestamp", "rank", "batch_file", *CUSTOMER_VALUES).alias("record")))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer with the times from which (``valid_from``)
+    and until which (``valid_to``, null for the current one) it was valid."""
+    records = change_records(_feed(spark, data_dir)).withColumn("valid_from", F.col("record.timestamp"))
+    versions = records.groupBy("customer_id", "valid_from").agg(F.max("record").alias("record"))
+    following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return (versions.withColumn("valid_to", following).where("record.rank < 3")
+            .select("customer_id", *(f"record.{c}" for c in CUSTOMER_VALUES), "valid_from", "valid_to"))
+
+
+CUSTOMER_HISTORY_SQL = """
+WITH recs AS (
+  SELECT *, CASE upper(trim(operation)) WHEN 'DELETE' THEN 3 WHEN 'UPDATE' THEN 2 WHEN 'NEW' THEN 1 END AS prio
+  FROM customer_feed),
+versions AS (SELECT * FROM recs WHERE prio IS NOT NULL QUALIFY 1 = row_number() OVER (
+  PARTITION BY customer_id, timestamp
+  ORDER BY prio DESC, batch_file DESC, name DESC NULLS LAST, email DESC NULLS LAST, address DESC NULLS LAST,
+           city DESC NULLS LAST, state DESC NULLS LAST, zip_code DESC NULLS LAST, loyalty_tier DESC NULLS LAST)),
+timed AS (SELECT *, lead(timestamp) OVER (PARTITION BY customer_id ORDER BY timestamp) AS valid_to FROM versions)
+SELECT customer_id, name, email, address, city, state, zip_code, loyalty_tier, timestamp AS valid_from, valid_to
+FROM timed WHERE prio < 3
+"""
+
+
+def refresh_customers_per_state(previous: str | None, target: str, feed: DataFrame) -> DataFrame:
+    """Brings the summary of current customers per state up to date with new
+    ``feed`` records only, and stores its state at ``target`` (the last one is at
+    ``previous``). Returns ``state``, ``customers``, and ``first_change`` and
+    ``last_change``: when the oldest and the newest of them became valid."""
+    def counted(record):
+        return F.when(record["rank"] < 3, F.struct(record["state"].alias("state"), record["timestamp"].alias("at")))
+
+    counts = refresh_counts(previous, target, change_records(feed), "customer_id", counted, ["state", "at"])
+    return counts.groupBy("state").agg(F.sum("n").alias("customers"), F.min("at").alias("first_change"),
+                                       F.max("at").alias("last_change"))
+
+
 def _old_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feed = _feed(spark, data_dir)
     old = current_customers(feed.filter(F.col("timestamp") <= SNAPSHOT_BOUNDARY))

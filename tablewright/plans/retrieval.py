@@ -11,6 +11,7 @@ from tablewright.inference import calls
 from tablewright.operators.relational import join_lookup
 from tablewright.plans.traces import last_user_messages
 from tablewright.retrieval import embed, search
+from tablewright.retrieval.keywords import keyword_search
 from tablewright.session import configure, load, materialize, scratch_path
 
 SEARCH_K = 4
@@ -98,23 +99,44 @@ def response_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("relevant"))
 
 
+def document_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best documents for every benchmark question by the words they
+    share, rare words counting more: ``item_id``, ``rank``, ``doc_id`` and the
+    BM25 ``score``."""
+    configure(spark)
+    questions = load(spark, data_dir, "benchmark").select(F.col("item_id").alias("question_id"), F.col("text").alias("question"))
+    hits = keyword_search(questions, load(spark, data_dir, "documents").select("doc_id", "text"), SEARCH_K)
+    return hits.withColumnRenamed("question_id", "item_id")
+
+
+DOCUMENT_KEYWORD_SEARCH_SQL = r"""
+WITH d AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(text), '[^\p{L}\p{N}]+'), lambda x: x <> '') AS words
+           FROM documents WHERE text IS NOT NULL),
+q AS (SELECT DISTINCT item_id, unnest(regexp_split_to_array(lower(text), '[^\p{L}\p{N}]+')) AS word FROM benchmark),
+f AS (SELECT doc_id, len(any_value(words)) AS l, word, count(*) AS f
+      FROM (SELECT doc_id, words, unnest(words) AS word FROM d) WHERE word IN (SELECT word FROM q) GROUP BY doc_id, word),
+w AS (SELECT *, count(*) OVER (PARTITION BY word) AS n FROM f),
+s AS (SELECT item_id, doc_id, round(sum(ln(1 + ((SELECT count(*) FROM d) - n + 0.5) / (n + 0.5)) * f * 2.2
+             / (f + 1.2 * (0.25 + 0.75 * l / (SELECT avg(len(words)) FROM d)))), 6) AS score
+      FROM q JOIN w USING (word) GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM s QUALIFY rank <= 4
+"""
+
+
 RAG_INSTRUCTIONS = ("Answer the question using only the context passages. "
                     "If the context does not contain the answer, say so.\n\n")
 
 
 def answer_with_context_frames(questions: DataFrame, corpus: DataFrame, backend_factory,
-                               results_path: str, k: int = SEARCH_K,
-                               dims: int = 1024) -> DataFrame:
-    """Retrieves the k most similar corpus passages for each question
-    (hashed term vectors, exact cosine search), builds a prompt with the
-    passages in rank order, and asks the model. ``questions``: (question_id,
-    question); ``corpus``: (doc_id, text)."""
-    q = embed.hashed_text_vectors(questions, "question", "qvec").select(
-        F.col("question_id").alias("query_id"), "qvec")
-    c = embed.hashed_text_vectors(corpus, "text", "ivec").select(
-        F.col("doc_id").alias("vec_id"), "ivec")
-    hits = search.exact_search(q, c, k)
-    passages = hits.join(corpus.select(F.col("doc_id").alias("vec_id"), "text"), "vec_id")
+                               results_path: str, k: int = SEARCH_K) -> DataFrame:
+    """Retrieves the k best corpus passages for each question by keyword
+    search, builds a prompt with the passages in rank order, and asks the
+    model. ``questions``: (question_id, question); ``corpus``: (doc_id, text),
+    both with unique ids."""
+    hits = materialize(keyword_search(questions, corpus, k)).select(
+        F.col("question_id").alias("query_id"), "rank", F.col("doc_id").alias("vec_id"))
+    passages = join_lookup(corpus.select(F.col("doc_id").alias("vec_id"), "text"), hits, "vec_id")
     context = passages.groupBy("query_id").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("rank", "vec_id", "text"))),
         lambda p: F.concat(F.lit("[passage "), p["vec_id"].cast("string"), F.lit("]\n"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import is_blank, mask_personal_data
+from tablewright.functions.columns import EMAIL_PATTERN, PHONE_PATTERN, is_blank, mask_personal_data
 from tablewright.inference import calls
 from tablewright.operators import aggregates as agg
 from tablewright.operators.dashboard import Widget, widget_query
@@ -193,8 +193,8 @@ def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Entity patterns of the offline extractor, one output field per type.
 ENTITY_PATTERNS = {
-    "emails": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]*\.[A-Za-z0-9.-]*",
-    "phones": r"[0-9](?:[ -]?[0-9]){6,}",
+    "emails": EMAIL_PATTERN,
+    "phones": PHONE_PATTERN,
     "urls": r"https?://[^\s]+",
     "product_ids": r"PRD-[0-9]{6}",
     "amounts": r"[$€£]\s?[0-9]+(?:[.,][0-9]{2})?",

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import nested
-from tablewright.session import configure, load
+from tablewright.operators.relational import join_lookup
+from tablewright.session import configure, load, materialize
 
 # Schema of the recent_orders payload.
 ORDERS_SCHEMA = ("array<struct<order_id:string,date:string,total:double,"
@@ -101,3 +102,36 @@ SELECT customer_id, order_id, order_date, CAST(pos AS INT) AS item_position,
        items[pos + 1].price AS price, items[pos + 1].quantity AS quantity
 FROM i
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that shoppers buy in the same order.
+
+    Returns ``product_a`` and ``product_b`` (the larger id), ``orders_together``,
+    and the share of each product's orders that hold the other one too.
+    """
+    order = ["customer_id", "order_id"]
+    items = shopper_order_items(spark, data_dir).where("product_id IS NOT NULL")
+    baskets = materialize(items.groupBy(order).agg(F.sort_array(F.collect_set("product_id")).alias("products")))
+    orders = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    # a basket is one order: its pairs are few
+    pairs = (baskets.select("products", F.posexplode("products").alias("i", "product_a"))
+             .select("product_a", F.explode(F.slice("products", F.col("i") + 2, F.size("products"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    for side in ("a", "b"):
+        counts = orders.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n_{side}"))
+        pairs = join_lookup(pairs, counts, f"product_{side}")
+    return pairs.select("product_a", "product_b", "orders_together", (F.col("orders_together") / F.col("n_a")).alias("share_a"),
+                        (F.col("orders_together") / F.col("n_b")).alias("share_b"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH items AS ({SHOPPER_ORDER_ITEMS_SQL}),
+b AS (SELECT DISTINCT customer_id, coalesce(order_id, '') AS o, order_id IS NULL AS missing, product_id FROM items
+      WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y USING (customer_id, o, missing) WHERE x.product_id < y.product_id GROUP BY 1, 2)
+SELECT p.*, orders_together / na.n AS share_a, orders_together / nb.n AS share_b
+FROM p JOIN n na ON na.product_id = product_a JOIN n nb ON nb.product_id = product_b
+"""
