@@ -1,7 +1,8 @@
 """Sharded web archives (WARC 1.1), written and read back.
 
 Records are sorted by page and written in ranges, one gzip member per record,
-to files that are closed once they reach a size. Headers and digests are made
+to files that are closed once they reach a size. Where ranges part depends on the
+pages alone, not on how Spark happens to hold them. Headers and digests are made
 anew from the payload. A page whose payload another page repeats is stored
 once; the other records refer to it. The same pages give the same files.
 
@@ -17,11 +18,11 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,11 @@ from tablewright.session import configure, load, materialize, scratch_path, writ
 #: Compressed bytes at which a file is closed.
 FILE_BYTES = 64 << 20
 COMPRESSION_LEVEL = 1
+#: Bytes of payload per range, about, and the most ranges of an archive.
+RANGE_BYTES = 32 << 20
+MOST_RANGES = 10_000
+#: Pages, about, whose keys decide where ranges part.
+RANGE_SAMPLE = 100_000
 #: Date of all records: archives of the same pages are equal byte for byte.
 RECORD_DATE = "2024-01-01T00:00:00Z"
 # visible ASCII stays as it is in an address; everything else is escaped
@@ -48,20 +54,21 @@ def _sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _urn(page, digest: str) -> str:
-    return f"<urn:page:{'' if page is None else page}:{digest}>"
+def _urn(page, digest: str, copy: int = 0) -> str:
+    return f"<urn:page:{'' if page is None else page}:{digest}{f'.{copy}' if copy else ''}>"
 
 
-def encode_record(page, url: str | None, payload: bytes, refers_to=None) -> bytes:
+def encode_record(page, url: str | None, payload: bytes, refers_to=None, copy: int = 0) -> bytes:
     """One record as a gzip member: a response, or without the payload a
-    revisit of the page ``refers_to``."""
+    revisit of the page ``refers_to``. ``copy`` tells records apart that have the
+    same page and payload."""
     digest = _sha1(payload)
     http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     uri = quote(url or "", safe=_PLAIN) or _urn(page, digest)[1:-1]
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: {_urn(page, digest)}", f"WARC-Date: {RECORD_DATE}",
+             f"WARC-Record-ID: {_urn(page, digest, copy)}", f"WARC-Date: {RECORD_DATE}",
              f"WARC-Target-URI: {uri}", f"WARC-Payload-Digest: sha1:{digest}",
              f"WARC-Block-Digest: sha1:{_sha1(block)}"]
     if refers_to is not None:
@@ -107,6 +114,25 @@ def mark_revisits(pages: DataFrame, key: str = "page_id", html: str = "html",
             .drop("_digest", "_kept"))
 
 
+def split_ranges(rows: DataFrame) -> DataFrame:
+    """Adds ``range``: the number of the run of ``key`` and ``tie`` that a row
+    belongs to. Equal tables are split alike, however they are partitioned."""
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("html") + 500).alias("bytes")).first()
+    ranges = min(MOST_RANGES, 1 + (size.bytes or 0) // RANGE_BYTES)
+    step = max(1, size.n // RANGE_SAMPLE)  # every so manyth hash: the same rows each time
+    sample = (rows.where(F.pmod(F.xxhash64("key", "tie"), F.lit(step)) == 0).select("key", "tie").distinct()
+              .orderBy("key", "tie").collect())  # about RANGE_SAMPLE rows
+    order = [(r.key is not None, r.key, r.tie) for r in sample]
+    cuts = rows.sparkSession.sparkContext.broadcast([order[i * len(order) // ranges] for i in range(1, ranges)] if order else [])
+
+    @F.arrow_udf("int")
+    def place(keys: pa.Array, ties: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(cuts.value, (k is not None, k, t)) for k, t in zip(keys.to_pylist(), ties.to_pylist())],
+                        pa.int32())
+
+    return rows.withColumn("range", place("key", "tie"))
+
+
 def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
                   html: str = "html", file_bytes: int = FILE_BYTES) -> DataFrame:
     """Writes every page as a record to archive files below ``folder``, which
@@ -116,13 +142,14 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     manifest, stored in ``folder``/manifest, has a row per file: ``file``,
     ``records``, ``bytes`` and ``sha1``. Missing payloads are empty.
     """
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"),
-                        F.coalesce(F.col(html), F.lit("")).alias("html"), F.col("refers_to"))
-    ordered = rows.repartitionByRange("key", "url").sortWithinPartitions("key", "url", "html")
+    payload = F.coalesce(F.col(html), F.lit(""))
+    rows = pages.select(F.col(key).alias("key"), F.xxhash64(payload).alias("tie"), F.col(url).alias("url"),
+                        payload.alias("html"), F.col("refers_to"))
+    ordered = split_ranges(rows).repartition("range").sortWithinPartitions("range", "key", "tie", "url", "html")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _filesystem(folder)
-        part, number, out = TaskContext.get().partitionId(), 0, None
+        part, number, out, last, copy = -1, 0, None, None, 0
 
         def close() -> pa.RecordBatch:
             nonlocal out, number
@@ -139,12 +166,18 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
                                                 "sha1": digest.hexdigest()}])
 
         for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("key", "url", "html", "refers_to"))):
-                page, address, text, refers_to = (v.as_py() for v in row)
+            for row in zip(*(batch.column(c) for c in ("range", "key", "tie", "url", "html", "refers_to"))):
+                own, page, tie, address, text, refers_to = (v.as_py() for v in row)
+                if own != part:
+                    if out is not None:
+                        yield close()
+                    part, number = own, 0
+                copy = copy + 1 if last == (page, tie) else 0
+                last = page, tie
                 if out is None:
                     temporary = f"{root}/.{uuid.uuid4().hex}.tmp"
                     out, records, size, digest = files.open_output_stream(temporary), 0, 0, hashlib.sha1()
-                record = encode_record(page, address, text.encode(), refers_to)
+                record = encode_record(page, address, text.encode(), refers_to, copy)
                 out.write(record)
                 digest.update(record)
                 records, size = records + 1, size + len(record)

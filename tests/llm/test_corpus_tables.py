@@ -126,6 +126,37 @@ def test_archive_round_trip(spark, tables, tmp_path):
                          for p in pages.collect())
 
 
+def test_equal_pages_give_equal_archives(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 200_000)
+    pages = load(spark, tables, "pages").select("page_id", "url", "html")
+    pages = pages.unionByName(pages.limit(3))  # repeated rows
+    digests = []
+    for name, rows in (("a", pages), ("b", pages.repartition(7).orderBy("html"))):
+        manifest = warc.write_archive(warc.mark_revisits(rows), f"file://{tmp_path}/{name}", file_bytes=50_000)
+        digests.append(sorted(tuple(r) for r in manifest.collect()))
+    assert digests[0] == digests[1] and len(digests[0]) > 4
+    ids = []
+    for file in (tmp_path / "a").glob("*.warc.gz"):
+        with file.open("rb") as stream:
+            ids += [headers["WARC-Record-ID"] for headers, _ in warc.decode_records(stream)]
+    assert len(ids) == len(set(ids)) == pages.count()
+
+
+def test_revisits_match_a_plain_version(spark, tables):
+    pages = load(spark, tables, "pages").select("page_id", "html").collect()
+    largest = {}
+    for page in pages:
+        if page.page_id is not None:
+            largest[page.html or ""] = max(page.page_id, largest.get(page.html or "", page.page_id))
+    wanted = []
+    for page in pages:
+        kept = largest.get(page.html or "")
+        revisit = kept is not None and kept != page.page_id
+        wanted.append((page.page_id, len((page.html or "").encode()), "revisit" if revisit else "response", kept if revisit else None))
+    found = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.page_archive(spark, tables).collect()]
+    assert sorted(map(repr, found)) == sorted(map(repr, wanted))
+
+
 def test_addresses(spark, tables):
     rows = urls.page_url_verdicts(spark, tables).collect()
     pages = load(spark, tables, "pages").collect()
