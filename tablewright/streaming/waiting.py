@@ -1,7 +1,8 @@
 """Joins of two streams in which one side waits for the other, but not for ever.
 
-A row waits in the join's state until its partner arrives or its longest wait
-is over; then it is reported as expired and leaves the state. How far time has
+A row is reported as soon as its partner arrives, or as expired when its longest
+wait is over. Only then does it leave the join's state, joined or not; partners
+stay there, as later rows may need them. How far time has
 come is told by the rows themselves: it is the earlier of the newest times in
 both inputs. When an input falls silent, ``pass_time`` moves time on.
 """
