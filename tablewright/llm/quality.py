@@ -25,6 +25,8 @@ from tablewright.session import configure, load
 SAMPLE_PER_CLASS = 3000
 #: Bytes of each trained dictionary.
 DICTIONARY_BYTES = 1 << 16
+#: Example texts are cut into pieces of this many bytes to train on.
+PIECE_BYTES = 1024
 #: Texts are compressed in blocks of this many bytes, so that the dictionary
 #: matters as much at the end of a long text as at its start.
 BLOCK_BYTES = 128
@@ -37,12 +39,10 @@ KEEP_FROM = 0.3
 
 
 def build_dictionary(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """A zstandard dictionary of the passages that ``texts`` have in common;
-    with too few examples to train on, the examples themselves."""
-    pieces = []
-    for text in texts:
-        step = max(1024, len(text) // 8)
-        pieces += [text[i:i + 1024] for i in range(0, len(text), step)]
+    """A zstandard dictionary of the passages that ``texts`` have in common,
+    learned from all of each text; with too few examples to train on, the
+    examples themselves."""
+    pieces = [text[i:i + PIECE_BYTES] for text in texts for i in range(0, len(text), PIECE_BYTES)]
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:
@@ -91,15 +91,18 @@ class CompressionScorer:
 
 
 def _monotone(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted isotonic regression (pool adjacent violators), as knots."""
-    blocks: list[list[float]] = []
+    """Weighted isotonic regression (pool adjacent violators), as knots: both
+    ends of every level stretch. Its middle alone would let the curve rise
+    within the stretch, so that well separated classes blur."""
+    blocks: list[tuple[float, float, float, float]] = []  # first x, last x, weighted sum of y, weight
     for xi, yi, wi in zip(x, y, w):
-        blocks.append([xi * wi, yi * wi, wi])
-        while len(blocks) > 1 and blocks[-2][1] / blocks[-2][2] >= blocks[-1][1] / blocks[-1][2]:
-            last = blocks.pop()
-            blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
-    b = np.asarray(blocks)
-    return b[:, 0] / b[:, 2], b[:, 1] / b[:, 2]
+        blocks.append((xi, xi, yi * wi, wi))
+        while len(blocks) > 1 and blocks[-2][2] / blocks[-2][3] >= blocks[-1][2] / blocks[-1][3]:
+            _, end, total, weight = blocks.pop()
+            start, _, total_before, weight_before = blocks.pop()
+            blocks.append((start, end, total_before + total, weight_before + weight))
+    return (np.asarray([end for b in blocks for end in b[:2]]),
+            np.repeat([b[2] / b[3] for b in blocks], 2))
 
 
 def fit_scorer(rows: pd.DataFrame, good_share: float = 0.5) -> CompressionScorer:
