@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from tablewright.operators.relational import broadcast_if_small
 from tablewright.session import configure, load, materialize
 
-#: Longest word that a host name is split into.
-WORD_CHARS = 20
 #: Added to every word's count in each class.
 SMOOTHING = 1.0
 
@@ -73,15 +71,24 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def split_words(name: str, counts: dict[str, int], total: int) -> list[str]:
     """The likeliest way to write ``name`` as words with these counts. A word
-    without a count is the less likely the longer it is."""
+    without a count is the less likely the longer it is; words have no
+    greatest length."""
+    sizes = sorted({len(word) for word in counts})
+    per_letter, scale = math.log(10), math.log(max(1, total))
     best: list[tuple[float, int]] = [(0.0, 0)]
+    # A word without a count loses the same for each letter, so one place is
+    # the best start for it whatever its end.
+    start = (0.0, 0)
     for end in range(1, len(name) + 1):
-        options = []
-        for start in range(max(0, end - WORD_CHARS), end):
-            word = name[start:end]
-            weight = counts.get(word) or 10.0 / 10 ** len(word)
-            options.append((best[start][0] + math.log(weight / max(1, total)), start))
+        options = [(start[0] - (end - 1) * per_letter - scale, start[1])]
+        for size in sizes:
+            if size > end:
+                break
+            count = counts.get(name[end - size:end])
+            if count:
+                options.append((best[end - size][0] + math.log(count) - scale, end - size))
         best.append(max(options))
+        start = max(start, (best[end][0] + end * per_letter, end))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1]:end])
@@ -93,17 +100,22 @@ def segment_names(names: DataFrame, texts: DataFrame) -> DataFrame:
     """Splits distinct names (column ``name``) into ``words``, with word counts
     from ``texts`` (column ``text``).
 
-    Only words that some name contains are counted and joined, so the whole
-    vocabulary never has to fit in one place.
+    Names are cut only into pieces as long as some word of the texts, and the
+    word counts stay spread over the cluster.
     """
-    starts = F.explode(F.sequence(F.lit(1), F.length("name")))
-    sizes = F.explode(F.sequence(F.lit(1), F.least(F.lit(WORD_CHARS), F.length("name") - F.col("at") + 1)))
-    parts = materialize(names.where("name <> ''").select("name", starts.alias("at")).select("name", "at", sizes.alias("n"))
-                        .select("name", F.col("name").substr(F.col("at"), F.col("n")).alias("word")).distinct())
-    wanted = broadcast_if_small(parts.select("word").distinct())
+    names = names.where("name <> ''").select("name")
+    longest = names.agg(F.coalesce(F.max(F.length("name")), F.lit(0))).first()[0]
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    counts = materialize(texts.select(words.alias("word")).join(wanted, "word")
-                         .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    vocabulary = materialize(texts.select(words.alias("word"))
+                             .where(F.length("word").between(1, longest))
+                             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    sizes = sorted(r[0] for r in vocabulary.select(F.length("word")).distinct().collect())  # at most `longest`
+    starts = F.explode(F.sequence(F.lit(1), F.length("name")))
+    fitting = F.filter(F.lit(sizes).cast("array<int>"), lambda n: n <= F.length("name") - F.col("at") + 1)
+    parts = materialize(names.select("name", starts.alias("at"))
+                        .select("name", "at", F.explode(fitting).alias("size"))
+                        .select("name", F.col("name").substr(F.col("at"), F.col("size")).alias("word")).distinct())
+    counts = materialize(vocabulary.join(broadcast_if_small(parts.select("word").distinct()), "word", "left_semi"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     @F.pandas_udf("array<string>")
@@ -111,8 +123,8 @@ def segment_names(names: DataFrame, texts: DataFrame) -> DataFrame:
         return pd.Series([split_words(name, {w["word"]: w["n"] for w in words}, total)
                           for name, words in zip(names, known)])
 
-    # at most WORD_CHARS words start at each letter of a name
-    known = parts.join(counts, "word", "left").groupBy("name").agg(
+    # a name holds at most one known word for each of its letters and word lengths
+    known = names.join(parts.join(counts, "word"), "name", "left").groupBy("name").agg(
         F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("known"))
     return known.select("name", split("name", "known").alias("words"))
 
