@@ -66,7 +66,7 @@ def train_regressor(train: DataFrame, numeric: Sequence[str], extra: Sequence[st
                                 featuresCol="features", maxMemoryInMB=1024)
     data = _numeric_inputs(train.filter(F.col(label).isNotNull()), numeric).withColumn(
         "_label", F.col(label).cast("double"))
-    return Pipeline(stages=feature_pipeline(numeric, extra) + [est]).fit(data)
+    return Pipeline(stages=feature_pipeline(numeric, extra) + [est]).fit(on_all_cores(data))
 
 
 def predict(model: PipelineModel, df: DataFrame, numeric: Sequence[str], keep: Sequence[str],

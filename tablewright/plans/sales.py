@@ -63,9 +63,16 @@ def sales_orders_silver_frame(orders: DataFrame, catalog: DataFrame) -> DataFram
 
 
 def sales_orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds and stores the silver table (a fresh snapshot) and returns it."""
+    """Stores the silver table and returns it.
+
+    Each version is written in full to a folder of its own. Then the session's
+    view ``sales_orders_silver`` is pointed to it in place of the one before, so
+    that a reader of the view never meets half a table.
+    """
     silver = sales_orders_silver_frame(_orders(spark, data_dir), _catalog(spark, data_dir))
-    return write_table(silver, scratch_path(spark, "sales_orders_silver"))
+    stored = write_table(silver, scratch_path(spark, "sales_orders_silver"))
+    stored.createOrReplaceTempView("sales_orders_silver")
+    return stored
 
 
 SALES_ORDERS_SILVER_SQL = """

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-# Progress reports kept per query; rows per run are summed from them, so a
-# run must not have more micro-batches than this.
-PROGRESS_KEPT = 100_000
+# A run's rows are summed from its progress reports, one per micro-batch. They
+# are read this often, and far more are kept than a run can file in between.
+SECONDS_BETWEEN_COUNTS = 10
+PROGRESS_KEPT = 10_000
 
 
 # A file source forgets, and skips, files this much older than the newest one
@@ -51,8 +52,15 @@ def _stream(spark: SparkSession, source_path: str, fmt: str, schema: StructType
 
 
 def _run(query) -> int:
-    query.awaitTermination()
-    return int(sum(p.get("numInputRows", 0) for p in query.recentProgress))
+    """Waits for the end of a run and returns the number of rows it read."""
+    rows, counted, ended = 0, -1, False
+    while not ended:
+        ended = query.awaitTermination(SECONDS_BETWEEN_COUNTS)
+        for report in query.recentProgress:
+            if report["batchId"] > counted and report["numInputRows"] > 0:
+                rows += report["numInputRows"]
+                counted = report["batchId"]
+    return rows
 
 
 def refresh_streaming_table(spark: SparkSession, source_path: str, fmt: str,

@@ -43,3 +43,12 @@ CASES = [
 def test_matches_sql(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_new_silver_version_replaces_the_one_before(spark, sf_dir, tiny_dir):
+    sizes = []
+    for folder in (sf_dir, tiny_dir):
+        stored = sales.sales_orders_silver(spark, folder)
+        assert spark.table("sales_orders_silver").inputFiles() == stored.inputFiles()
+        sizes.append(spark.table("sales_orders_silver").count())
+    assert sizes[0] > sizes[1] > 0

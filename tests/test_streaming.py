@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.streaming import ingest
 from tablewright.streaming.ingest import refresh_streaming_table, refresh_with_batches
 
 
@@ -49,6 +50,14 @@ def test_streaming_table_restart_keeps_rows_once(spark, sf_dir, tmp_path):
     assert os.path.isdir(ckpt)
 
 
+def test_rows_are_counted_while_batches_run(spark, sf_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "SECONDS_BETWEEN_COUNTS", 0.05)
+    orders = _arrivals(spark, sf_dir, str(tmp_path / "src"))
+    rows = refresh_streaming_table(spark, str(tmp_path / "src"), "parquet", orders.schema, str(tmp_path / "out"),
+                                   str(tmp_path / "ckpt"), options={"maxFilesPerTrigger": "1"})
+    assert rows == orders.count()
+
+
 def test_materialized_summary_is_stale_until_refresh(spark, sf_dir, tmp_path):
     from tablewright.plans import sales
     orders = spark.read.parquet(f"{sf_dir}/order_records.parquet")
