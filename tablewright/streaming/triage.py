@@ -10,7 +10,8 @@ Three steps, each restartable from its checkpoint:
    no time bound, so a review whose reviewer arrives in a later run still
    joins then; each joined micro-batch gets its reply drafts and is stored
    under ``joined/batch_id=<id>``.
-3. The answers table is refreshed (rewritten) from the joined rows.
+3. All joined batches together are the answers table: a refresh writes only
+   the new answers.
 
 The join keeps every annotation in join state until its reviewer arrives
 (the state grows with unmatched reviews); a deployment that knows reviewers
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import is_blank
 from tablewright.operators import quality
 from tablewright.plans import reviews as review_jobs
-from tablewright.session import write_table
 from tablewright.streaming.ingest import FILE_AGE, _run
 
 
@@ -104,8 +104,7 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
     finally:
         if chose_provider:
             spark.conf.unset(STATE_PROVIDER_KEY)
-    stored = spark.read.parquet(f"{base}/joined").select(*columns)
-    return write_table(stored, f"{base}/answers")
+    return spark.read.parquet(f"{base}/joined").select(*columns)
 
 
 def constraint_counts(spark: SparkSession, base: str) -> DataFrame:
