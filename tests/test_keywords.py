@@ -2,10 +2,13 @@
 
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from oracle import assert_same_rows
 from tablewright.plans import retrieval
+from tablewright.retrieval import keywords
 from tablewright.retrieval.keywords import keyword_search
 
 
@@ -23,3 +26,19 @@ def test_words_of_any_script_and_ties(spark):
     rows = {(r.question_id, r["rank"]): r.doc_id for r in keyword_search(asked, docs, k=2).collect()}
     assert rows == {(1, 1): 1, (1, 2): 2, (2, 1): 1}
     assert keyword_search(asked, docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("at_once", [1, 500, 10**6])
+def test_only_the_best_leave_a_block(monkeypatch, at_once):
+    """Frequent words pair every question with every document, but a block returns
+    k documents a question, however few sums are made at once."""
+    monkeypatch.setattr(keywords, "SUMS_AT_ONCE", at_once)
+    asked = pd.DataFrame([(q, t) for q in range(30) for t in (0, 1, 2 + q % 5)], columns=["question_id", "number"])
+    weights = np.random.default_rng(1).random((200, 7)).round(2)
+    entries = pd.DataFrame([(d, t, weights[d, t]) for d in range(200) for t in range(7)], columns=["doc_id", "number", "weight"])
+    out = keywords._score_block(asked, entries, 4)
+    for q in range(30):
+        scores = weights[:, [0, 1, 2 + q % 5]].sum(axis=1).round(6)
+        best = np.lexsort((np.arange(200), -scores))[:4]
+        rows = out[out.question_id == q].sort_values(["score", "doc_id"], ascending=[False, True])
+        assert rows.doc_id.tolist() == best.tolist() and np.allclose(rows.score, scores[best])
