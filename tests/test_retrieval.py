@@ -81,3 +81,19 @@ def _brute_pairs(d, q, ids, cache={}):
     vecs = cache[d]
     a = vecs[q]
     return [(v, float(a @ vecs[v] / (np.linalg.norm(a) * np.linalg.norm(vecs[v])))) for v in ids]
+
+
+def test_probing_all_clusters_is_exact():
+    """A cell takes each query once, however many clusters it probes, and finds the
+    same rows as a comparison with all when it probes every cluster."""
+    random = np.random.default_rng(3)
+    vectors, centers = random.normal(size=(600, 8)), random.normal(size=(40, 8))
+    vectors[10] = vectors[300]  # copies tie by id
+    index = pd.DataFrame({"vec_id": np.arange(600), "ivec": list(vectors), "_cluster": random.integers(0, 40, 600)})
+    queries = pd.DataFrame({"query_id": np.arange(600), "qvec": list(vectors)})
+    order = ["query_id", "score", "vec_id"]
+    exact = search._cell_scorer(4)(queries, index).round(9).sort_values(order, ignore_index=True)
+    found = search._cell_prober(centers, 40, 4, chunk=250)(queries, index).round(9).sort_values(order, ignore_index=True)
+    pd.testing.assert_frame_equal(found, exact)
+    some = search._cell_prober(centers, 5, 4)(queries, index)
+    assert some.groupby("query_id").size().max() <= 4 and len(some.merge(exact, on=["query_id", "vec_id"])) < len(exact)
