@@ -94,3 +94,17 @@ def test_model_search_quality_bar(spark, sf_dir):
     chosen = [r for r in runs if r.chosen][0]
     assert chosen.test_f1 >= forest - 0.05
     assert chosen.validation_f1 == max(r.validation_f1 for r in runs)
+
+
+def test_metrics_run_the_model_once(spark):
+    """Each row is predicted once, however often the metrics read the counts."""
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def predict(i):
+        calls.add(1)
+        return i % 3
+
+    rows = spark.range(60).select((F.col("id") % 2).alias("label"), predict("id").alias("prediction"))
+    for done, metric in enumerate((models.macro_f1, models.class_metrics), 1):
+        assert metric(rows).count() and calls.value == 60 * done
