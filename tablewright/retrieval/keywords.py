@@ -24,9 +24,12 @@ from tablewright.session import materialize, ship_package
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
 DIGITS = 6
-#: Documents and questions that are scored together, and sums that are made at once.
+#: Documents and questions that meet in one task. An entry is sent once for each block
+#: of questions, and questions are far smaller than the index, so their blocks are large.
 BLOCK_DOCUMENTS = 10_000
-BLOCK_QUESTIONS = 2_000
+BLOCK_QUESTIONS = 50_000
+#: Questions of a block that are scored together, and sums that are made at once.
+QUESTIONS_AT_ONCE = 2_000
 SUMS_AT_ONCE = 2_000_000
 
 
@@ -64,6 +67,13 @@ def _score_block(asked: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataF
     equal texts get equal scores.
     """
     asked, entries = asked.sort_values("number"), entries.sort_values(["doc_id", "number"])
+    part = pd.factorize(asked["question_id"], use_na_sentinel=False)[0] // QUESTIONS_AT_ONCE
+    return pd.concat([_score_part(asked[part == i], entries, k) for i in range(part.max(initial=0) + 1)])
+
+
+def _score_part(asked: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best documents for each question; ``asked`` is sorted by ``number``,
+    ``entries`` by ``doc_id`` and ``number``."""
     questions, question = np.unique(asked["question_id"].to_numpy(), return_inverse=True)
     documents, document = np.unique(entries["doc_id"].to_numpy(), return_inverse=True)
     numbers, weights = asked["number"].to_numpy(), entries["weight"].to_numpy()

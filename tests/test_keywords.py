@@ -42,3 +42,26 @@ def test_only_the_best_leave_a_block(monkeypatch, at_once):
         best = np.lexsort((np.arange(200), -scores))[:4]
         rows = out[out.question_id == q].sort_values(["score", "doc_id"], ascending=[False, True])
         assert rows.doc_id.tolist() == best.tolist() and np.allclose(rows.score, scores[best])
+
+
+def test_entries_are_sent_once_however_many_questions(spark, monkeypatch):
+    """More questions must not multiply the index entries that are shuffled."""
+    def sizes(asked, entries, k):  # a row for each block, with the number of its entries
+        return pd.DataFrame({"question_id": entries.doc_id[:1], "doc_id": entries.doc_id[:1], "score": [float(len(entries))] * min(1, len(entries))})
+
+    monkeypatch.setattr(keywords, "_score_block", sizes)
+    asked = spark.range(4500).selectExpr("id AS question_id", "'red blue' AS question")
+    docs = spark.range(30).selectExpr("id AS doc_id", "'red blue green' AS text")
+    assert sum(r.score for r in keyword_search(asked, docs, k=100).collect()) == 60
+
+
+def test_questions_are_scored_in_parts(monkeypatch):
+    """A block's answers are the same however few questions are scored together."""
+    asked = pd.DataFrame([(q, t) for q in range(30) for t in (0, 1, 2 + q % 5)], columns=["question_id", "number"])
+    entries = pd.DataFrame([(d, t, (d * 7 + t * 3) % 11 / 10) for d in range(50) for t in range(7)], columns=["doc_id", "number", "weight"])
+    order = ["question_id", "score", "doc_id"]
+    whole = keywords._score_block(asked, entries, 4).sort_values(order).reset_index(drop=True)
+    monkeypatch.setattr(keywords, "QUESTIONS_AT_ONCE", 7)
+    parts = keywords._score_block(asked, entries, 4).sort_values(order).reset_index(drop=True)
+    assert len(whole) == 120
+    pd.testing.assert_frame_equal(whole, parts)
