@@ -20,6 +20,7 @@ arrive within a time window can bound it with watermarks on both sides.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,10 +92,16 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
     joined = annotated.join(people, "customer_id", "inner")
 
     def draft(batch: DataFrame, batch_id: int) -> None:
-        out = review_jobs.draft_replies(batch, backend_factory,
-                                        f"{base}/calls/draft/batch_id={batch_id}")
-        out.withColumn("joined_run", F.lit(run)).select(*columns).write.mode("overwrite").parquet(
-            f"{base}/joined/batch_id={batch_id}")
+        # The drafts read the batch several times; each time it would load the
+        # join's state, join and store the state again.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            out = review_jobs.draft_replies(batch, backend_factory,
+                                            f"{base}/calls/draft/batch_id={batch_id}")
+            out.withColumn("joined_run", F.lit(run)).select(*columns).write.mode("overwrite").parquet(
+                f"{base}/joined/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     try:
         q2 = (joined.writeStream.foreachBatch(draft)
