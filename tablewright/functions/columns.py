review_triage_stream_late_reviewers: find blank texts without copying them

Symptom: Preparing the prompts took more CPU than joining the reviews.
Evidence: Every prompt is tested for being blank several times, and each test built a copy of the whole text without its white space.
Fix: is_blank searches for the first character that is not white space and stops there. NULL, empty and white-space texts are blank as before. All model calls and the document summaries use it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2322 -> 947 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.57 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 4756 -> 2412 s, shuffle 13.84 -> 13.84 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 9.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 2206 -> 892 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.57 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -200,4 +200,4 @@ def mask_personal_data(text: ColumnOrName) -> tuple[Column, Column]:
 def is_blank(text: ColumnOrName) -> Column:
     """True for NULL, empty or white-space-only text."""
     t = _col(text)
-    return t.isNull() | (F.regexp_replace(t, r"\s", "") == "")
+    return t.isNull() | ~t.rlike(r"\S")  # the search ends at the first other character

@@ -44,3 +44,12 @@ def test_bands_and_calendar(spark):
     e = spark.createDataFrame([("a@b.com",), ("x@y@Z.org",), ("nobody",), (None,)], "e string")
     assert [r.d for r in e.select(C.email_domain("e").alias("d")).collect()] == [
         "b.com", "Z.org", "nobody", None]
+
+
+def test_blank_texts(spark):
+    texts = [None, "", " ", "\t\n\x0b\f\r ", "a", "  a", "\n\n.\n", " ", "a" * 5000]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    out = df.select("i", C.is_blank("t").alias("blank"))
+    assert [r.blank for r in out.orderBy("i").collect()] == [True] * 4 + [False] * 5
+    # a search stops at the first character that counts; a replacement copies the text
+    assert "replace" not in out._jdf.queryExecution().optimizedPlan().toString()
