@@ -32,6 +32,10 @@ from tablewright.streaming.ingest import FILE_AGE, _run
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The join keeps four tables. By default each has a RocksDB database of its own in
+# every partition, to open and store for each batch; in this format they share one.
+JOIN_FORMAT_KEY = "spark.sql.streaming.join.stateFormatVersion"
+ONE_STORE_PER_PARTITION = "3"
 
 
 def triage_constraints() -> dict:
@@ -77,11 +81,14 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
 
     # Join state can grow large; keep it in RocksDB (off-heap, spills to
     # local disk, snapshotted to the checkpoint) unless the session chose a
-    # provider already. The provider is recorded in the query's checkpoint,
-    # so the session setting is restored once the query has run.
+    # provider already. The provider and the format are recorded in the
+    # query's checkpoint, so the session settings are restored once the query
+    # has run, and a checkpoint in the earlier format keeps that.
     chose_provider = not spark.conf.get(STATE_PROVIDER_KEY, None)
     if chose_provider:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        join_format = spark.conf.get(JOIN_FORMAT_KEY)
+        spark.conf.set(JOIN_FORMAT_KEY, ONE_STORE_PER_PARTITION)
     annotated_schema = spark.read.parquet(annotated_path).schema
     annotated = spark.readStream.schema(annotated_schema).option("maxFileAge", FILE_AGE).parquet(annotated_path).drop("batch_id")
     people_reader = spark.readStream.schema(reviewers_schema).option("maxFileAge", FILE_AGE)
@@ -111,6 +118,7 @@ def refresh_review_triage(spark: SparkSession, reviews_path: str, reviews_schema
     finally:
         if chose_provider:
             spark.conf.unset(STATE_PROVIDER_KEY)
+            spark.conf.set(JOIN_FORMAT_KEY, join_format)
     return spark.read.parquet(f"{base}/joined").select(*columns)
 
 

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from tablewright.plans import reviews as review_jobs
@@ -43,3 +45,26 @@ def test_drafts_read_a_computed_batch(refresh, monkeypatch):
     assert refresh(2) == [(1, "Sorry."), (2, None), (4, "Sorry.")]
     assert [b[1:] for b in batches] == [(True, False)] * 2
     assert not any(b[0].storageLevel.useDisk for b in batches)  # let go afterwards
+
+
+def stores(tmp_path):
+    """Names of the databases in the first partition of the join's state."""
+    return {d for d in os.listdir(f"{tmp_path}/triage/_checkpoints/join/state/0/0") if d.startswith(("left", "right"))}
+
+
+def test_join_tables_share_a_store(spark, refresh, tmp_path):
+    before = spark.conf.get(triage.JOIN_FORMAT_KEY)
+    refresh(1)
+    assert refresh(2) == [(1, "Sorry."), (2, None), (4, "Sorry.")]
+    assert not stores(tmp_path)
+    assert spark.conf.get(triage.JOIN_FORMAT_KEY) == before
+
+
+def test_join_state_of_the_earlier_format_goes_on(spark, refresh, tmp_path):
+    spark.conf.set(triage.STATE_PROVIDER_KEY, triage.ROCKSDB_PROVIDER)  # the session's choice: its format stays
+    try:
+        assert refresh(1) == [(1, "Sorry.")]
+    finally:
+        spark.conf.unset(triage.STATE_PROVIDER_KEY)
+    assert len(stores(tmp_path)) == 4
+    assert refresh(2) == [(1, "Sorry."), (2, None), (4, "Sorry.")]
