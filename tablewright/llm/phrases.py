@@ -266,15 +266,16 @@ def mine_phrases(documents: DataFrame, text: str = "text", lang: str = "lang", m
         numbering, others, top_pairs, BitFilter(pairs.select(pair_hash("a", "b").alias("hash")))), min_count)
 
     # every count that a cut can need, by the hashes of the part's words
-    single = broadcast_if_small(words.select("hash", F.col("n").alias("n_word")), max_bytes=LOOKUP_BYTES)
-    double = broadcast_if_small(pairs.select(F.col("a").alias("p"), F.col("b").alias("q"), F.col("n").alias("n_pair")), max_bytes=LOOKUP_BYTES)
+    single = broadcast_if_small(words.select("hash", "lang", F.col("n").alias("n_word")), max_bytes=LOOKUP_BYTES)
+    double = broadcast_if_small(pairs.select("a", "b", "n"), max_bytes=LOOKUP_BYTES)
 
-    def word_count(rows: DataFrame, column: str, name: str) -> DataFrame:
-        return rows.join(single.select(F.col("hash").alias(column), F.col("n_word").alias(name)), column)
+    def word_count(rows: DataFrame, column: str, name: str, *more: str) -> DataFrame:
+        return rows.join(single.select(F.col("hash").alias(column), F.col("n_word").alias(name), *more), column)
 
     def pair_count(rows: DataFrame, first: str, second: str, name: str) -> DataFrame:
-        return rows.join(double.select(F.col("p").alias(first), F.col("q").alias(second), F.col("n_pair").alias(name)),
-                         [first, second])
+        # the pairs keep their column names, so that all joins share one shuffle of them
+        found = (F.col(f"phrase.{first}") == F.col("pair.a")) & (F.col(f"phrase.{second}") == F.col("pair.b"))
+        return rows.alias("phrase").join(double.alias("pair"), found).select("phrase.*", F.col("pair.n").alias(name))
 
     def cut(left: str, right: str) -> Column:
         n, l, r = (F.col(c).cast("decimal(19,0)") for c in ("n", left, right))
@@ -287,20 +288,18 @@ def mine_phrases(documents: DataFrame, text: str = "text", lang: str = "lang", m
               .groupBy("a", "b").agg(F.max("n").alias("n_longer")))
     kept = pairs.join(longer, ["a", "b"], "left").where(
         F.col("n_longer").isNull() | (100 * F.col("n_longer") < absorbed_percent * F.col("n")))
-    two = word_count(word_count(kept, "a", "l1"), "b", "r1").select(
-        F.array("a", "b").alias("hashes"), "n", cut("l1", "r1").alias("cut"))
-    three = pair_count(pair_count(word_count(word_count(triples, "a", "l1"), "c", "r2"), "b", "c", "r1"), "a", "b", "l2")
+    two = word_count(word_count(kept, "a", "l1", "lang"), "b", "r1").select(
+        "lang", F.array("a", "b").alias("hashes"), "n", cut("l1", "r1").alias("cut"))
+    three = pair_count(pair_count(word_count(word_count(triples, "a", "l1", "lang"), "c", "r2"), "b", "c", "r1"), "a", "b", "l2")
     first, second = cut("l1", "r1"), cut("l2", "r2")
-    three = three.select(F.array("a", "b", "c").alias("hashes"), "n",
+    three = three.select("lang", F.array("a", "b", "c").alias("hashes"), "n",
                          F.when(first["score"] <= second["score"], first).otherwise(second).alias("cut"))
 
-    named = broadcast_if_small(words.select("hash", "lang", F.col("word").cast("string").alias("word")), max_bytes=LOOKUP_BYTES)
-    scored = two.unionByName(three).join(named.select(F.col("hash").alias("h0"), "lang", F.col("word").alias("w0")),
-                                         F.get("hashes", F.lit(0)) == F.col("h0"))
+    named = broadcast_if_small(words.select("hash", F.col("word").cast("string").alias("word")), max_bytes=LOOKUP_BYTES)
     by_score = [F.col("cut.score").desc(), F.col("n").desc()]
     # with all that tie for the last place: their words decide
-    best = scored.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*by_score))).where(F.col("place") <= top)
-    for i in (1, 2):
+    best = two.unionByName(three).withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*by_score))).where(F.col("place") <= top)
+    for i in range(3):
         best = best.join(named.select(F.col("hash").alias(f"h{i}"), F.col("word").alias(f"w{i}")),
                          F.get("hashes", F.lit(i)) == F.col(f"h{i}"), "left")
     phrase = F.concat_ws(" ", "w0", "w1", "w2")

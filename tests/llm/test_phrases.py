@@ -60,3 +60,20 @@ def test_odd_rows(spark):
     assert phrases.mine_phrases(rows.limit(0)).collect() == []
     # a limit holds for each language
     assert phrases.mine_phrases(rows, top=1).count() == 2
+
+
+def test_scoring_shuffles_large_tables_once(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(phrases, "LOOKUP_BYTES", 0)  # every table counts as too large for a broadcast
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        found = phrases.document_phrases(spark, sf_dir)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    scans = re.findall(r"Scan ExistingRDD\[(\w+)#\d+L?,(\w+)#\d+L?,(\w+)", plan.partition("Initial Plan")[0])
+    assert scans.count(("a", "b", "n")) == 1  # frequent pairs
+    # words: with their language, alone, by name, and the languages' totals
+    assert scans.count(("lang", "word", "n")) == 4
