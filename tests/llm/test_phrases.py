@@ -77,3 +77,5 @@ def test_scoring_shuffles_large_tables_once(spark, sf_dir, monkeypatch):
     assert scans.count(("a", "b", "n")) == 1  # frequent pairs
     # words: with their language, alone, by name, and the languages' totals
     assert scans.count(("lang", "word", "n")) == 4
+    # tasks send on only what can be among a language's best
+    assert re.search(r"WindowGroupLimit .*rank.*, 2000, Partial", plan)
